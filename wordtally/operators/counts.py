@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from wordtally.functions.records import count_line
 from wordtally.functions.text import tokens
 from wordtally.functions.windows import WINDOW_MS, sliding_window_ends, window_end_ms
+from wordtally.operators.ranges import integer_grid
 
 
 def tokenize_values(messages: DataFrame) -> DataFrame:
@@ -117,22 +118,7 @@ def fill_window_gaps(
     spans = counts.groupBy(*by).agg(
         F.min("window_end_ms").alias("lo"), F.max("window_end_ms").alias("hi")
     )
-    chunk_ms = chunk * step_ms
-    chunks = spans.select(
-        *by,
-        "hi",
-        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(chunk_ms))).alias("chunk_lo"),
-    )
-    grid = chunks.repartition(*by, "chunk_lo").select(
-        *by,
-        F.explode(
-            F.sequence(
-                F.col("chunk_lo"),
-                F.least(F.col("hi"), F.col("chunk_lo") + F.lit(chunk_ms - step_ms)),
-                F.lit(step_ms),
-            )
-        ).alias("window_end_ms"),
-    )
+    grid = integer_grid(spans, by, "lo", "hi", step_ms, "window_end_ms", chunk)
     return grid.join(counts, [*by, "window_end_ms"], "left").select(
         *by, "window_end_ms", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )
