@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from wordtally.functions.records import address
 from wordtally.functions.windows import window_end_ms
 from wordtally.operators import counts, messages, profiles, sketches
+from wordtally.session import new_run_folder
+from wordtally.sinks import write_text_dirs
 from wordtally.sources.tables import read_table
 
 # Result topic the service publishes word counts to.
@@ -191,3 +193,15 @@ def approx_distinct_keys_per_window(spark: SparkSession, tables_dir: str) -> Dat
 def approx_heavy_hitters_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words holding at least 1% of a window's tokens, from a frequent-items sketch."""
     return sketches.approx_heavy_hitters_per_window(_messages(spark, tables_dir, "value", "ts"))
+
+
+def window_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed word counts written as ``word<TAB>count`` text, one directory per topic and window.
+
+    Directories are ``topic=<t>/window_end_ms=<end>`` below a fresh folder; rewriting a window
+    replaces its directory.  Returns the lines as read back from the directories.
+    """
+    lines = counts.count_lines(window_word_counts(spark, tables_dir), ["topic", "window_end_ms"])
+    folder = new_run_folder(spark, "window-file-lines")
+    windows = lines.select("topic", "window_end_ms").distinct()
+    return write_text_dirs(lines, windows, folder, ["topic", "window_end_ms"])

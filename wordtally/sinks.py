@@ -32,9 +32,8 @@ def write_text_dirs(lines: DataFrame, groups: DataFrame, folder: str, by: Sequen
         .partitionBy(*by)
         .text(folder)
     )
-    # Directories for groups with no lines: the group list is one row per directory.
-    written = spark.read.text(folder).select(*by).distinct()
-    missing = groups.select(*by).join(written, list(by), "left_anti").collect()
+    # Groups with no lines still get a directory; only those groups reach the driver.
+    missing = groups.select(*by).join(lines.select(*by), list(by), "left_anti").collect()
     ensure_dirs(spark, [folder + "/" + "/".join(f"{k}={row[k]}" for k in by) for row in missing])
     out = spark.read.text(folder)
     return out.select(*[F.col(k).cast(groups.schema[k].dataType).alias(k) for k in by], F.col("value").alias("line"))

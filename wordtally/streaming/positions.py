@@ -1,0 +1,52 @@
+"""Consumer positions for streams of stored records.
+
+A Kafka consumer reads every offset of a partition once, in order.  A stream of stored records
+(files holding exported topic data) can hold the same record twice, in the same or a later
+file.  Each batch therefore keeps only offsets above the partition's position after the
+previous batch, and one copy per offset; the new positions (one row per partition) are written
+under the batch id, so a re-run batch recomputes them from the same predecessor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+PARTITION_KEYS = ["topic", "partition"]
+
+
+def _positions_path(folder: str, batch_id: int) -> str:
+    return f"{folder}/batch_id={batch_id}"
+
+
+def _previous_positions(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(_positions_path(folder, batch_id - 1))
+    except AnalysisException:
+        return None
+
+
+def new_records_only(records: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """This batch's records with earlier-consumed and repeated offsets removed; saves the new positions."""
+    spark = records.sparkSession
+    fresh = records.dropDuplicates(PARTITION_KEYS + ["offset"])
+    previous = _previous_positions(spark, folder, batch_id)
+    if previous is not None:
+        # One row per partition of the topic: small by construction.
+        fresh = (
+            fresh.join(F.broadcast(previous), PARTITION_KEYS, "left")
+            .where(F.col("position").isNull() | (F.col("offset") > F.col("position")))
+            .drop("position")
+        )
+    positions = fresh.groupBy(*PARTITION_KEYS).agg(F.max("offset").alias("position"))
+    if previous is not None:
+        positions = (
+            previous.unionByName(positions)
+            .groupBy(*PARTITION_KEYS)
+            .agg(F.max("position").alias("position"))
+        )
+    positions.write.mode("overwrite").parquet(_positions_path(folder, batch_id))
+    return fresh
