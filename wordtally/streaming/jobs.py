@@ -159,7 +159,7 @@ def file_word_counts_job(
     the file yields no words.  With one file per trigger (the service's setting) a batch is a
     micro-batch; taking several files per trigger gives the same directories with fewer
     micro-batches.  Invalid lines go to ``<quarantine_folder>/batch_id=<id>`` with their file
-    path and line number.
+    path and line number.  A zero-byte file has no lines and takes no batch id.
     """
 
 
