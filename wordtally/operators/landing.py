@@ -47,20 +47,22 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``line`` plus any context columns (``file_path``, ``line_no``, ...), which are kept.
     Parsed fields: ``key``, ``value``, ``ts``, ``partition``, ``offset`` (NULL unless valid).
+
+    The parsed fields are produced by one generator over a single struct.  Filters on ``status``
+    then stay above it instead of being pushed down and inlined, which would parse every line's
+    JSON once per reference.
     """
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), r"^\s+|\s+$", "")
     staged = lines.withColumn("_text", text)
     doc = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(",0]")))
     doc_check = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(",1]")))
-    staged = staged.withColumn("_doc", doc).withColumn(
-        "_single",
-        F.coalesce(
-            (F.try_variant_get(F.col("_doc"), "$[1]", "int") == 0)
-            & (F.try_variant_get(doc_check, "$[1]", "int") == 1),
-            F.lit(False),
-        ),
+    staged = staged.select(
+        "*",
+        doc.alias("_doc"),
+        F.coalesce(F.try_variant_get(doc_check, "$[1]", "int") == 1, F.lit(False)).alias("_marker_last"),
     )
     d = F.col("_doc")
+    single = F.coalesce(F.try_variant_get(d, "$[1]", "int") == 0, F.lit(False)) & F.col("_marker_last")
     is_object = F.coalesce(F.schema_of_variant(F.try_variant_get(d, "$[0]", "variant")).startswith("OBJECT"), F.lit(False))
 
     def text_or_null(name: str) -> Column:
@@ -72,18 +74,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ts_kind = _kind(d, "ts")
     ts_text = _member(d, "ts", "string")
-    ts_digits = ts_text.rlike(r"^[0-9]+$")
-    ts_iso = ts_text.rlike(_ISO_UTC)
     ts_value = (
         F.when(ts_kind.isin(*_INTEGER_TYPES), _ms_to_ts(_member(d, "ts", "bigint")))
-        .when((ts_kind == "STRING") & ts_digits, _ms_to_ts(F.expr("try_cast(_ts_text AS BIGINT)")))
-        .when((ts_kind == "STRING") & ts_iso, F.expr("try_cast(_ts_text AS TIMESTAMP)"))
+        .when((ts_kind == "STRING") & ts_text.rlike(r"^[0-9]+$"), _ms_to_ts(ts_text.try_cast("bigint")))
+        .when((ts_kind == "STRING") & ts_text.rlike(_ISO_UTC), ts_text.try_cast("timestamp"))
     )
-    staged = staged.withColumn("_ts_text", ts_text).withColumn("_ts", ts_value)
-    ts_ok = ts_kind.isNull() | (ts_kind == "VOID") | F.col("_ts").isNotNull()
+    ts_ok = ts_kind.isNull() | (ts_kind == "VOID") | ts_value.isNotNull()
 
     valid = (
-        F.col("_single")
+        single
         & is_object
         & text_or_null("key")
         & text_or_null("value")
@@ -92,16 +91,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         & F.coalesce(ts_ok, F.lit(False))
     )
     status = F.when(F.col("_text") == "", "blank").when(valid, "valid").otherwise("invalid")
-    staged = staged.withColumn("status", status)
+    parsed = F.struct(
+        status.alias("status"),
+        _member(d, "key", "string").alias("key"),
+        _member(d, "value", "string").alias("value"),
+        ts_value.alias("ts"),
+        _member(d, "partition", "int").alias("partition"),
+        _member(d, "offset", "bigint").alias("offset"),
+    )
+    out = staged.select(*lines.columns, F.inline(F.array(parsed)))
     ok = F.col("status") == "valid"
-    return staged.select(
-        *[c for c in lines.columns],
+    return out.select(
+        *lines.columns,
         "status",
-        F.when(ok, _member(d, "key", "string")).alias("key"),
-        F.when(ok, _member(d, "value", "string")).alias("value"),
-        F.when(ok, F.col("_ts")).alias("ts"),
-        F.when(ok, _member(d, "partition", "int")).alias("partition"),
-        F.when(ok, _member(d, "offset", "bigint")).alias("offset"),
+        *[F.when(ok, F.col(c)).alias(c) for c in ("key", "value", "ts", "partition", "offset")],
     )
 
 
