@@ -3,9 +3,11 @@
 Stored topic records may hold the same record more than once (rows equal in
 ``(topic, partition, offset)`` are copies of one record).  A message is one distinct
 ``(topic, partition, offset)``.  Because copies are identical in every column, removing them is a
-``distinct`` over the columns a query needs: a hash aggregate with a map-side partial step and no
-sort, keyed so that a hot message key or partition does not land in one task.  Decoding runs after
-the duplicates are gone, so each record is decoded once.
+``distinct`` over the columns a query needs.  Rows are first hash-partitioned on the position
+alone, so the shuffle key is three small columns (not the message bodies), every copy of a record
+meets in one task, and a hot message key or Kafka partition is spread by offset; the distinct
+then runs as a hash aggregate inside that partitioning, with no second shuffle and no sort.
+Decoding runs after the duplicates are gone, so each record is decoded once.
 
 A producer's retried send is a different record (a new offset) and stays a separate message.
 """
@@ -23,7 +25,7 @@ _POSITION = ["topic", "partition", "offset"]
 def distinct_records(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per ``(topic, partition, offset)`` with the raw ``columns`` kept as stored."""
     keep = _POSITION + [c for c in columns if c not in _POSITION]
-    return raw.select(*keep).distinct()
+    return raw.select(*keep).repartition(*_POSITION).distinct()
 
 
 def decode_records(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
