@@ -64,17 +64,16 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, terms: int = 4096, factors: i
     if not len(toxic) or toxic.min() == toxic.max():
         share = float(toxic.mean()) if len(toxic) else 0.0
         return FactorisationMachine(none, 60 * share - 30, np.empty(0), np.empty((0, factors)))
-    every, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    yes = np.bincount(every[toxic[owner] == 1], minlength=BUCKETS)
-    no = np.bincount(every[toxic[owner] == 0], minlength=BUCKETS)
+    seen = np.zeros((2, BUCKETS), np.int64)
+    for row, label in zip(rows, toxic, strict=True):
+        seen[label, row] += 1  # a row's buckets are distinct
+    no, yes = seen
     p, q = yes / (toxic == 1).sum(), no / (toxic == 0).sum()
     gap = np.abs(p - q) / np.sqrt((p * (1 - p) + 1e-3) / (toxic == 1).sum() + (q * (1 - q) + 1e-3) / (toxic == 0).sum())
     best = np.argsort(-gap, kind="stable")[:terms]
     best = np.sort(best[gap[best] > 3])
-    place = np.full(BUCKETS, -1)
-    place[best] = np.arange(len(best))
-    inside = place[every] >= 0
-    ids, owner = place[every[inside]], owner[inside]
+    found = [np.flatnonzero(np.isin(best, row, assume_unique=True)) for row in rows]
+    ids, owner = np.concatenate(found), np.repeat(np.arange(len(rows)), [len(f) for f in found])
 
     rng = np.random.default_rng(7)
     x = {"b": np.zeros(1), "w": np.zeros(len(best)), "v": rng.normal(0, 0.02, (len(best), factors))}
