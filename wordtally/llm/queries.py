@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from wordtally.llm import exact_copies as exact
 from wordtally.llm import near_copies as near
-from wordtally.llm import packing, pseudonyms, toxicity
+from wordtally.llm import packing, perplexity_rules, pieces, pseudonyms, quality_model, repeated_passages, toxicity
 from wordtally.sources.tables import read_table
 
 #: Documents scoring at least this much are rejected as toxic.
 TOXIC_FROM = 0.7
+#: Documents scoring at least this much count as good text.
+GOOD_FROM = 0.3
 #: Stands for a secret; keep a real key outside the code and pass it to ``pseudonyms``.
 PSEUDONYM_KEY = "example key"
 
@@ -31,6 +33,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(pieces)
 
 
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, perplexity and verdict of the quality rules for each document."""
+    return perplexity_rules.perplexity_rules(read_table(spark, tables_dir, "documents"))
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of texts with at least 85 % of their 5-word shingles in common."""
     return near.near_copies(read_table(spark, tables_dir, "documents"), percent=85)
@@ -51,6 +58,28 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", pseudonyms.pseudonyms(PSEUDONYM_KEY).alias("new")).select("doc_id", "new.*")
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document; a fifth of the ids is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 5) == 0
+    model = quality_model.learn_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of equal texts and the one that stays."""
     return exact.exact_copies(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of at least 50 words in each document that other documents hold too."""
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def sentencepiece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of each document, and whether they decode to its very text."""
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = read_table(spark, tables_dir, "documents").withColumn("ids", pieces.encoded(path))
+    exact_text = pieces.decoded(path).eqNullSafe(F.coalesce("text", F.lit("")))
+    return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), exact_text.alias("decodes_to_text"))
