@@ -140,7 +140,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, text: str = "text",
     documents is split over tasks; the outer rows of each task are compared in a small second step.
     """
     docs = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    keys = ["suffix", "id", "position"]
+    keys = ["suffix", "position", "id"]
     ordered = _suffixes(docs, min_words).repartitionByRange(*keys).sortWithinPartitions(*keys)
     found = stored(_compare(ordered, min_words, with_edges=True), "passage-matches")
     edges = found.where("suffix IS NOT NULL").coalesce(1).sortWithinPartitions(*keys)
