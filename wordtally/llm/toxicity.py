@@ -80,20 +80,22 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, terms: int = 4096, factors: i
     m, s = ({k: np.zeros_like(a) for k, a in x.items()} for _ in range(2))
     weight = np.where(toxic == 1, 0.5 / (toxic == 1).sum(), 0.5 / (toxic == 0).sum())
 
-    def by_key(key: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-        return np.stack([np.bincount(key, values[:, f], size) for f in range(factors)], 1)
+    def pull(part: np.ndarray, total: np.ndarray, factor: np.ndarray) -> np.ndarray:
+        return np.bincount(ids, part * (total[owner] - factor[ids]), len(best))
 
     for step in range(1, steps + 1):
-        v = x["v"][ids]
-        total = by_key(owner, v, len(rows))
         raw = x["b"] + np.bincount(owner, x["w"][ids], len(rows))
-        raw = raw + ((total**2).sum(1) - np.bincount(owner, (v**2).sum(1), len(rows))) / 2
+        totals = []
+        for factor in x["v"].T:  # one at a time, to hold little in memory
+            v = factor[ids]
+            totals.append(np.bincount(owner, v, len(rows)))
+            raw += (totals[-1] ** 2 - np.bincount(owner, v * v, len(rows))) / 2
         slope = weight * (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic)
         part = slope[owner]
         grad = {
             "b": slope.sum(keepdims=True),
             "w": np.bincount(ids, part, len(best)) + 1e-5 * x["w"],
-            "v": by_key(ids, part[:, None] * (total[owner] - v), len(best)) + 1e-4 * x["v"],
+            "v": np.stack([pull(part, *f) for f in zip(totals, x["v"].T, strict=True)], 1) + 1e-4 * x["v"],
         }
         for k, g in grad.items():
             m[k] = 0.9 * m[k] + 0.1 * g
