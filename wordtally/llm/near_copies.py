@@ -15,10 +15,10 @@ from wordtally.llm.storage import stored
 from wordtally.llm.words import mix, shingle_hashes, split_words, word_hashes
 
 #: Smallest hashes kept of each document.
-SKETCH = 32
-#: Linked documents at 80 % similarity share at least this share of a sketch, but for one pair in
-#: two hundred thousand; at 85 %, but for one in fifty million.
-SHARED = 14 / 32
+SKETCH = 64
+#: Documents at 80 % similarity share at least this much of their union's sketch, but for one pair
+#: in three million; at 85 %, but for one in three thousand million.
+SHARED = 34 / 64
 #: Members compared with one leader in a row; bounds how long one leader's rows stay in a task.
 MEMBERS = 512
 
@@ -106,19 +106,16 @@ def near_copies(
 
     leaders = lists.groupBy("value").agg(F.min("id").alias("a"))
     pairs = lists.join(leaders, "value").where("a <> id").select("a", F.col("id").alias("b")).distinct()
-    links = stored(confirmed(_estimated(pairs, classes), docs, width, percent), "links")
-    tried, components = pairs, connected_components(links)
+    pairs = stored(_estimated(pairs, classes), "pairs")
+    links = stored(confirmed(pairs, docs, width, percent), "links")
+    components = connected_components(links)
 
     split = lists.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
     mixed = split.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    split = stored(split.join(mixed.select("value"), "value", "left_semi"), "mixed-lists")
-    other = split.select("value", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n_shingles")))
-    close = F.least("n_shingles", "n_shingles_b") * 100 >= F.greatest("n_shingles", "n_shingles_b") * percent
-    rest = split.join(other, "value").where((F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b")) & close)
-    rest = rest.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    rest = stored(_estimated(rest, classes), "pairs-left")
+    mixed = stored(split.join(mixed, "value", "left_semi").select("id", "component").distinct(), "mixed-documents")
+    rest = stored(_across(mixed, docs, width, percent).join(pairs, ["a", "b"], "left_anti"), "pairs-left")
     if not rest.isEmpty():
         components = connected_components(links.union(confirmed(rest, docs, width, percent)))
 
@@ -153,6 +150,38 @@ def _rare_entries(classes: DataFrame) -> DataFrame:
     return rare.select("id", "n_shingles", entry.alias("entry")).select("id", "n_shingles", "entry.value")
 
 
+def _across(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of ``members`` in different components whose whole sets may be similar enough.
+
+    A set's values are ranked from the rarest.  The first value that two similar sets share must
+    leave enough values after it in both, so texts that differ in many rare values never meet,
+    however many share the rest.
+    """
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(text, width).view(np.int64) for text in batch.column("text").to_pylist()]
+            columns = [batch.column("id"), batch.column("component"), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "component", "found"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    sets = docs.join(members, "id").select("id", "component", "text")
+    sets = stored(sets.mapInArrow(whole, f"id {kind}, component {kind}, found array<long>"), "whole-sets")
+    values = sets.select("id", "component", F.size("found").alias("n"), F.explode("found").alias("value"))
+    shared = values.groupBy("value").agg(F.count("*").alias("documents")).where("documents > 1")
+    ranked = values.join(shared, "value").groupBy("id", "component", "n")
+    ranked = ranked.agg(F.array_sort(F.collect_list(F.struct("documents", "value"))).alias("found"))
+    first = (F.size("found") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+    ranked = ranked.where(first > 0).select(
+        "id", "component", "n", F.size("found").alias("left"), F.posexplode(F.slice("found", F.lit(1), first))
+    )
+    ranked = ranked.select("id", "component", "n", (F.col("left") - F.col("pos")).alias("left"), "col.value")
+    x, y = ranked.alias("x"), ranked.alias("y")
+    enough = F.expr(f"least(x.left, y.left) * {100 + percent} >= {percent} * (x.n + y.n)")
+    crossing = F.expr("x.value = y.value AND x.id < y.id AND x.component <> y.component") & enough
+    return x.join(y, crossing).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Drop pairs that share too little of the sketch of their union."""
     for side in ("a", "b"):
