@@ -4,13 +4,14 @@ import json
 
 import pytest
 
-from wordtally.sources.kafka import assign_offsets_json, kafka_source_options
+from wordtally.sources.kafka import assign_offsets_json, capped_partition_options, kafka_source_options
 from wordtally.streaming.sinks import kafka_sink_options
 
 
 def test_durable_and_default_delivery():
     durable = kafka_sink_options("b:9092", "wordcount.results", "durable")
     assert durable["kafka.acks"] == "all" and durable["kafka.retries"] == "2147483647"
+    assert durable["kafka.delivery.timeout.ms"] == "2147483647"
     assert int(durable["kafka.max.block.ms"]) == 2**63 - 1 and durable["topic"] == "wordcount.results"
     default = kafka_sink_options("b:9092", "wordcount.results", "default")
     assert (default["kafka.acks"], default["kafka.retries"], default["kafka.enable.idempotence"]) == ("1", "0", "false")
@@ -32,3 +33,9 @@ def test_assign_named_partitions_from_offsets():
     assert json.loads(starting) == {"msg.chat.v1": {"1": -2, "3": 1000}}
     opts = kafka_source_options("b:9092", assign=assign, starting_offsets=starting)
     assert "subscribe" not in opts and opts["assign"] == assign
+
+
+def test_each_partition_has_its_own_cap():
+    options = capped_partition_options("b:9092", "msg.chat.v1", [0, 5], 50)
+    assert [json.loads(o["assign"]) for o in options] == [{"msg.chat.v1": [0]}, {"msg.chat.v1": [5]}]
+    assert {o["maxOffsetsPerTrigger"] for o in options} == {"500"}

@@ -142,7 +142,7 @@ def file_batches(classified: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "invalid").alias("invalid_lines"),
         F.count_if(F.col("status") == "blank").alias("blank_lines"),
     )
-    ranked = consecutive_rank(per_file, ["file_mtime", "file_path"], "batch_id")
+    ranked = consecutive_rank(per_file, ["file_mtime", "file_path"], F.date_trunc("hour", "file_mtime"), "batch_id")
     return ranked.select(
         "batch_id", "file_path", "file_mtime", "valid_lines", "invalid_lines", "blank_lines"
     )

@@ -68,8 +68,6 @@ def message_values(messages: DataFrame) -> DataFrame:
     return messages.select("value")
 
 
-def read_topic(messages: DataFrame, topic: str) -> DataFrame:
+def read_topic(raw: DataFrame, topic: str) -> DataFrame:
     """Every retained message of one topic, from the earliest offset of each partition."""
-    return messages.where(F.col("topic") == F.lit(topic)).select(
-        "topic", "partition", "offset", "key", "value", "ts"
-    )
+    return decode_records(raw.where(F.col("topic") == F.lit(topic)), ("key", "value", "ts"))

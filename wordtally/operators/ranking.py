@@ -1,34 +1,24 @@
-"""Consecutive 0-based ranks over a total order, computed without a single-partition window.
-
-``row_number()`` over an un-partitioned window moves every row into one task.  Here the rows are
-range-partitioned on the order, numbered inside each partition, and each partition's first rank
-is the number of rows in all earlier partitions: a table with one row per partition.
-"""
+"""Consecutive 0-based ranks over a total order, computed without a single-partition window."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def consecutive_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> DataFrame:
-    """``df`` plus ``name``: the row's 0-based position in ``order`` (which must be unique)."""
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
-    )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: small by construction, so a single ordered window is fine here.
-    starts = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"),
-    )
-    return (
-        local.join(F.broadcast(starts), "_part")
-        .withColumn(name, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local")).cast("bigint"))
-        .drop("_part", "_local", "_start")
-    )
+def consecutive_rank(df: DataFrame, order: Sequence[str], bucket: Column, name: str = "rank") -> DataFrame:
+    """``df`` plus ``name``: the row's 0-based position in ``order`` (which must be unique).
+
+    ``bucket`` is a coarser value of the first column that rises with it, such as a timestamp's
+    hour.  Rows are numbered inside their bucket, after the rows of all earlier buckets.
+    """
+    bucketed = df.withColumn("_bucket", bucket)
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
+    ranked = bucketed.withColumn("_local", local).join(starts, "_bucket")
+    return ranked.withColumn(name, (F.col("_start") + F.col("_local")).cast("bigint")).drop("_bucket", "_local", "_start")

@@ -49,7 +49,7 @@ def logged_batch_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = offset_log.file_lines(logged_batch_word_counts(spark, tables_dir))
     folder = new_run_folder(spark, "logged-batch-lines")
     batches = offset_log.batch_ids(_log(spark, tables_dir))
-    return write_text_dirs(lines, batches, folder, ["topic", "batch_id"])
+    return write_text_dirs(lines, folder, ["topic", "batch_id"], batches)
 
 
 def logged_batch_sliding_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ returns what the job wrote.  With a broker, the same jobs read
 
 from __future__ import annotations
 
-import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wordtally.operators import messages, positions
 from wordtally.session import new_run_folder
 from wordtally.sources.files import read_records_stream
-from wordtally.sources.tables import read_table
+from wordtally.sources.tables import read_table, table_path
 from wordtally.streaming import jobs
 from wordtally.streaming.sinks import BatchTable, BatchTextDirs, Console, ResultTopic, fan_out
 
@@ -30,14 +30,15 @@ def topics(spark: SparkSession, tables_dir: str) -> list[str]:
     return sorted(r.topic for r in read_table(spark, tables_dir, "topic_records").select("topic").distinct().collect())
 
 
-def topic_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    """A stream of one topic's stored records."""
-    records = read_records_stream(spark, tables_dir, glob="topic_records.parquet")
+def topic_stream(spark: SparkSession, tables_dir: str, topic: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of one topic's stored records; each batch takes at most ``files_per_trigger`` files."""
+    records = read_records_stream(spark, table_path(tables_dir, "topic_records"), max_files_per_trigger=files_per_trigger)
     return records.where(F.col("topic") == F.lit(topic))
 
 
-def _slug(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9]+", "_", text)
+def _slug(topic: str) -> str:
+    """A folder name for the topic; no two topics share one."""
+    return "topic-" + quote(topic, safe="").replace("%", "=")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -132,14 +133,18 @@ def job_word_counts_console(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union(frames)
 
 
-def job_event_time_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_event_time_word_counts(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Word counts per 10-second window of record time, each window emitted once its watermark passes."""
     run = new_run_folder(spark, "job_event_time_word_counts")
     frames = []
     for topic in topics(spark, tables_dir):
         base = f"{run}/{_slug(topic)}"
         jobs.event_time_word_counts_job(
-            topic_stream(spark, tables_dir, topic), f"{base}/windows", base, trigger=DRAIN, name=f"event_time_{_slug(topic)}"
+            topic_stream(spark, tables_dir, topic, files_per_trigger),
+            f"{base}/windows",
+            base,
+            trigger=DRAIN,
+            name=f"event_time_{_slug(topic)}",
         ).awaitTermination()
         frames.append(
             spark.read.schema("topic STRING, window_end_ms BIGINT, word STRING, count BIGINT").parquet(f"{base}/windows")
@@ -147,14 +152,18 @@ def job_event_time_word_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return _union(frames)
 
 
-def job_sliding_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_sliding_word_counts(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Word counts over windows of three micro-batches sliding by one batch."""
     run = new_run_folder(spark, "job_sliding_word_counts")
     frames = []
     for topic in topics(spark, tables_dir):
         base = f"{run}/{_slug(topic)}"
         jobs.sliding_batch_word_counts_job(
-            topic_stream(spark, tables_dir, topic), f"{base}/windows", base, trigger=DRAIN, name=f"sliding_{_slug(topic)}"
+            topic_stream(spark, tables_dir, topic, files_per_trigger),
+            f"{base}/windows",
+            base,
+            trigger=DRAIN,
+            name=f"sliding_{_slug(topic)}",
         ).awaitTermination()
         windows = spark.read.schema("word STRING, count BIGINT, end_batch_id BIGINT").parquet(f"{base}/windows")
         frames.append(windows.select(F.lit(topic).alias("topic"), "end_batch_id", "word", "count"))
@@ -183,7 +192,7 @@ def job_offset_replay_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                 & (F.col("offset") >= F.lit(r.start_offset))
             )
             chosen = term if chosen is None else chosen | term
-        stream = read_records_stream(spark, tables_dir, glob="topic_records.parquet").where(chosen)
+        stream = read_records_stream(spark, table_path(tables_dir, "topic_records")).where(chosen)
         sink = fan_out(Console(title=f"request {request_id}"), BatchTable(f"{base}/counts"))
         jobs.message_counts_job(stream, sink, base, trigger=DRAIN, name=f"replay_{request_id}").awaitTermination()
         counts = spark.read.schema("count BIGINT, batch_id BIGINT").parquet(f"{base}/counts")

@@ -7,6 +7,8 @@ the per-micro-batch counts of the streaming jobs, made repeatable.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +40,10 @@ def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every retained message of every topic, each topic read on its own and the reads combined."""
-    msgs = _messages(spark, tables_dir, "key", "value", "ts")
-    return msgs.select("topic", "partition", "offset", "key", "value", "ts")
+    records = _records(spark, tables_dir)
+    names = [r.topic for r in records.select("topic").distinct().collect()]  # a handful of topics
+    read = [messages.read_topic(records, name) for name in sorted(names)]
+    return reduce(DataFrame.union, read, messages.read_topic(records.where("false"), ""))
 
 
 def message_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,5 +207,4 @@ def window_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = counts.count_lines(window_word_counts(spark, tables_dir), ["topic", "window_end_ms"])
     folder = new_run_folder(spark, "window-file-lines")
-    windows = lines.select("topic", "window_end_ms").distinct()
-    return write_text_dirs(lines, windows, folder, ["topic", "window_end_ms"])
+    return write_text_dirs(lines, folder, ["topic", "window_end_ms"])

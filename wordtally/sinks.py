@@ -17,10 +17,10 @@ def ensure_dirs(spark, paths: list[str]) -> None:
         path.getFileSystem(conf).mkdirs(path)
 
 
-def write_text_dirs(lines: DataFrame, groups: DataFrame, folder: str, by: Sequence[str]) -> DataFrame:
+def write_text_dirs(lines: DataFrame, folder: str, by: Sequence[str], groups: DataFrame | None = None) -> DataFrame:
     """Write ``line`` as text, one directory per group ``by`` (``k1=v1/k2=v2``), and read it back.
 
-    ``groups`` lists every group that must have a directory; groups without lines get an empty
+    ``groups`` lists every group that must have a directory; those without lines get an empty
     one.  Dynamic partition overwrite replaces exactly the directories being rewritten.
     """
     spark = lines.sparkSession
@@ -32,8 +32,9 @@ def write_text_dirs(lines: DataFrame, groups: DataFrame, folder: str, by: Sequen
         .partitionBy(*by)
         .text(folder)
     )
-    # Groups with no lines still get a directory; only those groups reach the driver.
-    missing = groups.select(*by).join(lines.select(*by), list(by), "left_anti").collect()
-    ensure_dirs(spark, [folder + "/" + "/".join(f"{k}={row[k]}" for k in by) for row in missing])
-    out = spark.read.text(folder)
-    return out.select(*[F.col(k).cast(groups.schema[k].dataType).alias(k) for k in by], F.col("value").alias("line"))
+    kinds = ", ".join(f"`{k}` {lines.schema[k].dataType.simpleString()}" for k in by)
+    written = spark.read.schema(f"value string, {kinds}").text(folder)
+    if groups is not None:
+        missing = groups.select(*by).join(written.select(*by).distinct(), list(by), "left_anti").collect()
+        ensure_dirs(spark, [folder + "/" + "/".join(f"{k}={row[k]}" for k in by) for row in missing])
+    return written.select(*by, F.col("value").alias("line"))

@@ -10,7 +10,8 @@ to bring it to the stored-record layout.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,8 @@ def kafka_source_options(
     ``starting_offsets`` is ``earliest``, ``latest`` or a JSON map of per-partition offsets.
     ``assign`` (see :func:`assign_offsets_json`) reads only the named partitions instead of
     subscribing to the whole topic.  ``max_rate_per_partition`` caps records per second per
-    partition; Spark's cap is a total per trigger, so it becomes rate x interval x partitions.
+    partition on average; Spark's cap is a total per trigger, so it becomes rate x interval x
+    partitions.  For a cap that holds for each partition see :func:`read_capped_topic_stream`.
     """
     opts = {"kafka.bootstrap.servers": brokers, "startingOffsets": starting_offsets}
     if assign is not None:
@@ -72,6 +74,33 @@ def read_topic_stream(spark: SparkSession, options: Mapping[str, str]) -> DataFr
     return spark.readStream.format("kafka").options(**options).load()
 
 
+def read_capped_topic_stream(
+    spark: SparkSession, brokers: str, topic: str, partitions: Sequence[int], max_rate_per_partition: int, **options
+) -> DataFrame:
+    """A topic's records, with no partition read faster than ``max_rate_per_partition`` a second.
+
+    Spark shares one cap among the partitions of a source by their backlog, so each partition is
+    a source of its own here.
+    """
+    streams = [
+        read_topic_stream(spark, capped)
+        for capped in capped_partition_options(brokers, topic, partitions, max_rate_per_partition, **options)
+    ]
+    return reduce(DataFrame.union, streams)
+
+
+def capped_partition_options(
+    brokers: str, topic: str, partitions: Sequence[int], max_rate_per_partition: int, **options
+) -> list[dict[str, str]]:
+    """Reader options of one source for each partition, each with the cap of that partition."""
+    return [
+        kafka_source_options(
+            brokers, assign=json.dumps({topic: [p]}), max_rate_per_partition=max_rate_per_partition, partitions=1, **options
+        )
+        for p in partitions
+    ]
+
+
 def read_topic_batch(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """A batch DataFrame of the raw Kafka records that are retained now."""
     batch = dict(options)

@@ -5,19 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that came out as fewer partitions than the cluster has cores.
-
-    A small table stored as one Parquet row group is read by a single task, which then does
-    all of the per-row work (tokenizing, JSON parsing) alone.  Large tables are split into many
-    scan partitions already, so for them this is a no-op and adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``, with a declared schema if given."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(tables_dir, name))

@@ -4,7 +4,8 @@ Each job takes a streaming DataFrame of raw records (``key, value`` as bytes plu
 ``topic, partition, offset, timestamp, timestamp_type``), from Kafka via
 :func:`wordtally.operators.messages.from_kafka` or from a folder of stored records, and a
 checkpoint folder.  Restarting a job on the same checkpoint resumes after the last committed
-batch; a new checkpoint replays the source from the start.
+batch; a new checkpoint replays the source from the start.  Jobs that keep nothing of their own
+can run without one, and then always start anew.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from wordtally.functions.records import count_line, decode_utf8
 from wordtally.functions.text import tokens
 from wordtally.operators import landing
 from wordtally.sinks import ensure_dirs
-from wordtally.streaming.positions import new_records_only
 
 # Micro-batch interval of the service.
 BATCH_INTERVAL = "10 seconds"
@@ -53,8 +53,12 @@ def _messages(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return records.select(*out)
 
 
-def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger, name: str):
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", f"{checkpoint}/stream")
+def _start(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str | None, trigger: Trigger, name: str
+) -> StreamingQuery:
+    writer = stream.writeStream.queryName(name)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", f"{checkpoint}/stream")
     return trigger.apply(writer).foreachBatch(handle).start()
 
 
@@ -72,7 +76,7 @@ def batch_word_counts(records: DataFrame, keyed: bool = False) -> DataFrame:
 def word_counts_job(
     records: DataFrame,
     sink: BatchSink,
-    checkpoint: str,
+    checkpoint: str | None = None,
     *,
     keyed: bool = False,
     trigger: Trigger = Trigger(),
@@ -84,11 +88,7 @@ def word_counts_job(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records_only(batch, f"{checkpoint}/positions", batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            sink(batch_word_counts(fresh, keyed), batch_id)
-        finally:
-            fresh.unpersist()
+        sink(batch_word_counts(batch, keyed), batch_id)
 
     return _start(records, handle, checkpoint, trigger, name)
 
@@ -96,7 +96,7 @@ def word_counts_job(
 def message_counts_job(
     records: DataFrame,
     sink: BatchSink,
-    checkpoint: str,
+    checkpoint: str | None = None,
     *,
     trigger: Trigger = Trigger(),
     name: str = "message_counts",
@@ -104,9 +104,7 @@ def message_counts_job(
     """Count the messages of each micro-batch, whatever they contain, and print the count."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records_only(batch, f"{checkpoint}/positions", batch_id)
-        counted = fresh.agg(F.count(F.lit(1)).alias("count"))
-        sink(counted, batch_id)
+        sink(batch.agg(F.count(F.lit(1)).alias("count")), batch_id)
 
     return _start(records, handle, checkpoint, trigger, name)
 
@@ -241,8 +239,7 @@ def sliding_batch_word_counts_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = new_records_only(batch, f"{checkpoint}/positions", batch_id)
-        words = _messages(fresh, ("value",)).select(F.explode(tokens(F.col("value"))).alias("word"))
+        words = _messages(batch, ("value",)).select(F.explode(tokens(F.col("value"))).alias("word"))
         words.groupBy("word").agg(F.count(F.lit(1)).alias("count")).write.mode("overwrite").parquet(
             f"{kept}/batch_id={batch_id}"
         )
