@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtally.llm import exact_copies as exact
 from wordtally.llm import near_copies as near
-from wordtally.llm import packing, perplexity_rules, pieces, pseudonyms, quality_model, repeated_passages, toxicity
+from wordtally.llm import language_model, packing, perplexity_rules, pieces, pseudonyms, quality_model, repeated_passages, toxicity
 from wordtally.sources.tables import read_table
 
 #: Documents scoring at least this much are rejected as toxic.
@@ -83,3 +83,10 @@ def sentencepiece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").withColumn("ids", pieces.encoded(path))
     exact_text = pieces.decoded(path).eqNullSafe(F.coalesce("text", F.lit("")))
     return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), exact_text.alias("decodes_to_text"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document; a tenth of the ids is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = language_model.text_probabilities(docs, remainder("doc_id", 10) != 0)
+    return scored.withColumn("held_out", remainder("doc_id", 10) == 0)
