@@ -103,6 +103,7 @@ def near_copies(
         "distinct-sets",
     )
     lists = stored(_rare_entries(classes), "inverted-lists")
+    docs = stored(docs.join(lists.select("id").distinct(), "id", "left_semi"), "texts-in-lists")
 
     leaders = lists.groupBy("value").agg(F.min("id").alias("a"))
     pairs = lists.join(leaders, "value").where("a <> id").select("a", F.col("id").alias("b")).distinct()
