@@ -76,12 +76,7 @@ def test_exact_copies(documents, content_hash):
     assert [got[i] for i in range(len(texts))] == [(first[t], sizes[t], first[t] == i) for i, t in enumerate(plain)]
 
 
-def test_repeated_passages_match_all_windows(documents):
-    rng = random.Random(3)
-    passages = [words(rng, n) for n in (49, 50, 51, 80, 300)]
-    texts = list(ODD)
-    for i in range(80):
-        texts.append(" ".join(words(rng, 70) + passages[i % 5] + words(rng, rng.choice([0, 70]))))
+def assert_all_passages_found(documents, texts):
     split = [(t or "").encode().lower().split() for t in texts]
     where = {}
     for i, found in enumerate(split):
@@ -93,3 +88,21 @@ def test_repeated_passages_match_all_windows(documents):
     }
     rows = repeated_passages(documents(texts)).collect()
     assert {(r.doc_id, k) for r in rows for k in range(r.start_word, r.end_word)} == want
+
+
+def test_repeated_passages_match_all_windows(documents):
+    rng = random.Random(3)
+    passages = [words(rng, n) for n in (49, 50, 51, 80, 300)]
+    texts = list(ODD)
+    for i in range(80):
+        texts.append(" ".join(words(rng, 70) + passages[i % 5] + words(rng, rng.choice([0, 70]))))
+    assert_all_passages_found(documents, texts)
+
+
+def test_passages_repeated_within_one_text_or_next_to_a_common_phrase(documents):
+    rng = random.Random(4)
+    passage, phrase = words(rng, 50), words(rng, 45)
+    often = [w for _ in range(1000) for w in passage + words(rng, 30)]
+    pairs = [words(rng, 10) for _ in range(200)] * 2
+    texts = [often, passage + words(rng, 30), *(words(rng, 30) + start + phrase + words(rng, 30) for start in pairs)]
+    assert_all_passages_found(documents, [" ".join(t) for t in texts])

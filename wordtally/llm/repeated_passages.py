@@ -1,9 +1,9 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found by hashing every window of words.
 
-Of all suffixes (the text from one word on) only those are kept that start at a minimiser: the
-smallest hash of ten words within a window.  Where two texts share a long enough passage, they keep
-the same suffixes in it.  Spark sorts all kept suffixes; neighbours are compared to the right and
-to the left of the minimiser.
+A window's key is the smallest hash of ten words within it; equal windows have equal keys, and
+neighbouring windows mostly share one.  Keys found in a single document rule out most windows
+cheaply.  The others are grouped by a hash of all their words, so that every place with a partner
+in another document is found, however often a passage occurs.
 """
 
 from __future__ import annotations
@@ -18,140 +18,100 @@ from pyspark.sql import functions as F
 from wordtally.llm.storage import stored
 from wordtally.llm.words import mix, shingle_hashes, split_words, word_hashes
 
-#: Words hashed together to choose suffixes.
+#: Words hashed together to choose a window's key.
 GRAM = 10
-#: Rows before and after it that a suffix is compared with.
-NEIGHBOURS = 16
+#: Documents whose words are hashed together; bounds a worker's memory.
+BLOCK = 1_000
 
-_SCHEMA = "id {0}, start int, stop int, other {0}, suffix binary, words int, position int"
 
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    size = 1
+    while 2 * size <= width:
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
+    rest = width - size
+    return np.minimum(values[: len(values) - rest], values[rest:])
 
-def minimisers(grams: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the smallest hash of each window; in monotonous text, not each of its copies."""
-    if len(grams) < window:
-        return np.empty(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, window)
-    found = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    block = found // max(1, window // 2)
-    _, first = np.unique(grams[found] + mix(block.astype(np.uint64)), return_index=True)
-    return np.sort(found[first])
 
+class Windows:
+    """All windows of ``size`` words in some texts: their text's place, first word and key."""
 
-def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """``suffix``: hash at the minimiser, then the words after it, then those before it, backwards."""
-    reach = min_words - GRAM
+    def __init__(self, texts: list[str | None], size: int):
+        found = [word_hashes(split_words(t)) for t in texts]
+        lengths = np.array([len(f) if len(f) >= size else 0 for f in found], np.int64)
+        words = np.concatenate([np.empty(0, np.uint64), *(f for f in found if len(f) >= size)])
+        owner = np.repeat(np.arange(len(found)), lengths)
+        first = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.size, self.gram = size, min(GRAM, size)
+        self.grams = shingle_hashes(words, self.gram)
+        self.at = np.flatnonzero(owner[: max(0, len(words) - size + 1)] == owner[size - 1 :])
+        self.owner, self.first = owner[self.at], first[self.at]
+        self.key = smallest(self.grams, size - self.gram + 1)[self.at] if len(words) else words
+
+    def hashes(self, chosen: np.ndarray) -> np.ndarray:
+        """A hash of all words of each chosen window."""
+        at, last = self.at[chosen], self.size - self.gram
+        total = np.zeros(len(at), np.uint64)
+        for step in [*range(0, last, self.gram), last]:
+            total = mix(total + self.grams[at + step])
+        return total
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, BLOCK) for batch in batches for i in range(0, len(batch), BLOCK))
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """Keys found in several documents, with the smallest and largest id."""
+    return rows.groupBy(key).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+
+
+def _candidates(docs: DataFrame, min_words: int) -> DataFrame:
+    """``id``, first word and hash of each window whose key other documents have too."""
     kind = docs.schema["id"].dataType.simpleString()
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            source, keys, sizes, positions = [], [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                hashes = word_hashes(split_words(text))
-                grams = shingle_hashes(hashes, GRAM)
-                at = minimisers(grams, reach + 1) if len(hashes) >= min_words else ()
-                if not len(at):
-                    continue
-                edge = np.zeros(reach, ">u2")
-                short = np.concatenate([edge, hashes.astype(np.uint16).astype(">u2"), edge])
-                around = np.lib.stride_tricks.sliding_window_view(short, reach)
-                parts = [grams[at].astype(">u8")[:, None].view(np.uint8)]
-                for side in (around[at + reach + GRAM], around[at][:, ::-1]):
-                    parts.append(np.ascontiguousarray(side).view(np.uint8))
-                keys += [row.tobytes() for row in np.hstack(parts)]
-                positions.append(at)
-                source.append(np.full(len(at), i))
-                sizes.append(np.full(len(at), len(hashes)))
-            flat = [np.concatenate(x).astype(np.int32) if x else np.empty(0, np.int32) for x in (source, sizes, positions)]
-            ids = batch.column("id").take(pa.array(flat[0]))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(keys, pa.binary()), pa.array(flat[1]), pa.array(flat[2])], ["id", "suffix", "words", "position"]
-            )
-
-    return docs.mapInArrow(choose, f"id {kind}, suffix binary, words int, position int")
-
-
-def _compare(rows: DataFrame, min_words: int, with_edges: bool) -> DataFrame:
-    """Matches between neighbours of sorted ``rows``; with edges, also each task's outer rows."""
-    reach = min_words - GRAM
-    kind = rows.schema["id"].dataType.simpleString()
-    names = ["id", "suffix", "words", "position"]
-
-    def matches(table: pa.Table) -> pa.RecordBatch:
-        n = len(table)
-        key = np.frombuffer(b"".join(table["suffix"].to_pylist()), np.uint8).reshape(n, 8 + 4 * reach)
-        gram = np.ascontiguousarray(key[:, :8]).view(">u8")[:, 0]
-        sides = np.ascontiguousarray(key[:, 8:]).view(">u2").reshape(n, 2, reach)
-        ids, words, position = (table[c].to_numpy() for c in ("id", "words", "position"))
-        room = np.stack([words - position - GRAM, position], 1)
-        best, other = np.zeros((n, 2), np.int64), np.full(n, -1)
-        # Rows come sorted by what follows the minimiser; sort them by what precedes it as well.
-        backwards = np.hstack([key[:, :8], key[:, 8 + 2 * reach :], key[:, 8 : 8 + 2 * reach]])
-        for order in (np.arange(n), backwards.view(f"S{key.shape[1]}")[:, 0].argsort(kind="stable")):
-            for step in range(1, NEIGHBOURS + 1):
-                a, b = order[:-step], order[step:]
-                near = (gram[a] == gram[b]) & (ids[a] != ids[b])
-                a, b = a[near], b[near]
-                differs = np.concatenate([sides[a] != sides[b], np.ones((len(a), 2, 1), bool)], 2)
-                shared = np.minimum(differs.argmax(2), np.minimum(room[a], room[b]))
-                long = shared.sum(1) + GRAM >= min_words
-                a, b, shared = a[long], b[long], shared[long]
-                for own, partner in ((a, b), (b, a)):
-                    best[own], other[own] = np.maximum(best[own], shared), partner
-        own = np.flatnonzero(other >= 0)
-        start, stop = position[own] - best[own, 1], position[own] + GRAM + best[own, 0]
-        mine, others = (table["id"].take(pa.array(x)).combine_chunks() for x in (own, other[own]))
-        nothing = [pa.nulls(len(own), kind) for kind in (pa.binary(), pa.int32(), pa.int32())]
-        arrays = [mine, pa.array(start, pa.int32()), pa.array(stop, pa.int32()), others, *nothing]
-        return pa.RecordBatch.from_arrays(arrays, ["id", "start", "stop", "other", *names[1:]])
-
-    def edge(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        for batch in table.combine_chunks().to_batches():
-            n = len(batch)
-            nothing = [pa.nulls(n, t) for t in (pa.int32(), pa.int32(), batch.schema.field("id").type)]
-            arrays = [batch["id"], *nothing, *(batch[c] for c in names[1:])]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "start", "stop", "other", *names[1:]])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            table = pa.Table.from_batches([batch])
-            if before is None and with_edges:
-                yield from edge(table.slice(0, NEIGHBOURS))
-            table = pa.concat_tables([before, table]) if before is not None else table
-            yield matches(table)
-            before = table.slice(max(0, len(table) - NEIGHBOURS))
-        if before is not None and with_edges:
-            yield from edge(before)
-
-    return rows.select(*names).mapInArrow(compare, _SCHEMA.format(kind))
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            windows = Windows(block.column("text").to_pylist(), min_words)
+            new = np.ones(len(windows.key), bool)
+            new[1:] = (windows.key[1:] != windows.key[:-1]) | (windows.owner[1:] != windows.owner[:-1])
+            ids = block.column("id").take(pa.array(windows.owner[new]))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(windows.key[new].view(np.int64))], ["id", "key"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            windows = Windows(block.column("text").to_pylist(), min_words)
+            # A key that several documents have is listed for each of them, so one list serves the block.
+            listed = block.column("keys").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            chosen = np.flatnonzero(np.isin(windows.key, listed))
+            ids = block.column("id").take(pa.array(windows.owner[chosen]))
+            columns = [pa.array(windows.first[chosen], pa.int32()), pa.array(windows.hashes(chosen).view(np.int64))]
+            yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "start", "window"])
+
+    found = stored(docs.mapInArrow(keys, f"id {kind}, key long"), "passage-keys")
+    lists = found.join(_shared(found, "key"), "key", "left_semi").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    return docs.join(lists, "id").select("id", "text", "keys").mapInArrow(places, f"id {kind}, start int, window long")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, text: str = "text", row_id: str = "doc_id") -> DataFrame:
     """Stretches of each document, in words from 0, made of passages found in other documents too.
 
-    Returns ``row_id``, ``start_word``, ``end_word`` (exclusive), ``n_words`` and ``other_id`` (the
-    smallest id found to share part of it).  Every passage of ``min_words`` or more counts; A-Z and
-    white space do not matter.  Passages that overlap or touch in a document make one row.  Texts
-    that are null or shorter than ``min_words`` have none.
-
-    Ranges of the sorted suffixes go to different tasks, so a passage found in any number of
-    documents is split over tasks; the outer rows of each task are compared in a small second step.
+    Returns ``row_id``, ``start_word``, ``end_word`` (exclusive), ``n_words`` and ``other_id``, a
+    document that shares part of it: the one with the smallest id, unless that is this document
+    itself.  Every passage of ``min_words`` or more counts; A-Z and white space do not matter.
+    Passages that overlap or touch in a document make one row.  Texts that are null or shorter than
+    ``min_words`` have none.
     """
     docs = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    keys = ["suffix", "position", "id"]
-    ordered = _suffixes(docs, min_words).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    found = stored(_compare(ordered, min_words, with_edges=True), "passage-matches")
-    edges = found.where("suffix IS NOT NULL").coalesce(1).sortWithinPartitions(*keys)
-    spans = found.where("suffix IS NULL").union(_compare(edges, min_words, with_edges=False))
-    spans = spans.groupBy("id", "start", "stop").agg(F.min("other").alias("other"))
-    by_start = Window.partitionBy("id").orderBy("start", "stop")
-    reached = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
-    spans = spans.withColumn("stretch", F.sum("new").over(by_start))
+    places = stored(_candidates(docs, min_words), "passage-windows")
+    other = F.when(F.col("id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    spans = places.join(_shared(places, "window"), "window").select("id", "start", other.alias("other"))
+    by_start = Window.partitionBy("id").orderBy("start")
+    apart = F.col("start") - F.lag("start").over(by_start) > min_words
+    spans = spans.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
+    spans = spans.withColumn("stretch", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
     merged = spans.groupBy("id", "stretch").agg(
-        F.min("start").alias("start_word"), F.max("stop").alias("end_word"), F.min("other").alias("other_id")
+        F.min("start").alias("start_word"), (F.max("start") + min_words).alias("end_word"), F.min("other").alias("other_id")
     )
     return merged.select(
         F.col("id").alias(row_id), "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"), "other_id"
