@@ -28,14 +28,26 @@ PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]{1,64}(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))
     |(?P<access_key>(?<=(?<!\w)AKIA)[A-Z2-7]{16}(?!\w))
     |(?<!\w)(?:(?i:token|secret|password|passwd|api_?key)\s?[=:]\s?["']?)(?P<secret>[0-9A-Fa-f]{12,128})(?!\w)
-    |(?P<phone>(?<=\+)\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3,4}[ -]?\d{3,4}(?!\w))
+    |(?P<phone>(?<=\+)(?:
+        3[34](?:[ .-]?\(\d\))?(?:[ .-]?\d){9}
+        |49[ .-]?(?:\(\d\)[ ]?)?\d{2,4}[ ./-]?\d{4,8}
+        |49(?:[ ./-]?\d){9,11}
+        |\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4})(?!\w))
     |(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
     |(?P<iso_date>(?<![\w-])\d{4}-\d\d-\d\d(?![\w-]))
     |(?P<dotted_date>(?<![\w.])\d\d\.\d\d\.\d{4}(?!\w|\.\d))
     |(?P<slashed_date>(?<![\w/])\d\d/\d\d/\d{4}(?![\w/]))
     |(?P<social>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
     |(?P<iban>(?<!\w)[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
-    |(?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?:[ ]\d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|-\d))""",
+    |(?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?:[ ]\d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|-\d))
+    |(?P<national_phone>(?<![\w.,/+-])(?:
+        (?:1[ .-])?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}
+        |0[1-9](?:[ .-]?\d\d){4}
+        |(?:\(0[1-9]\d{1,3}\)[ ]?|0[1-9]\d{1,3}[ ]?[ /-][ ]?)(?:\d{5,8}|\d{2,4}(?:[ -]\d{2,3}){1,3})
+        |01[5-7]\d{8,9}
+        |[6-9]\d\d(?:[ .-]\d\d){3}
+        |(?<!\d[ ])[6-9]\d\d[ -]\d{3}[ -]\d{3}(?![ ]\d)
+        |[67]\d{8})(?!\w|[.,/-]\d))""",
     re.VERBOSE,
 )
 _DIGIT = re.compile("[0-9]")
@@ -131,11 +143,27 @@ def _date(order: str, separator: str) -> Callable[[str, bytes], str | None]:
 
 
 def _phone(value: str, key: bytes) -> str:
-    country = re.match(r"\d+", value)[0] if re.match(r"\d{1,3}[ (-]", value) else ""
+    country = re.match(r"\d+", value)[0] if re.match(r"\d{1,3}[ (./-]", value) else ""
     digits = re.sub(r"\D", "", value[len(country) :])
     return _refill(value, country + permute_characters(digits, key, "phone" + country, (DIGITS,)))
 
 
+def _national_phone(value: str, key: bytes) -> str | None:
+    """Keeps the digits that make the number valid: trunk prefix, start of the area and of the US exchange."""
+    digits = re.sub(r"\D", "", value)
+    if digits[0] == "0":
+        if not 9 <= len(digits) <= 12:
+            return None
+        fixed = {0, 1, 2} if digits[1] == "1" else {0, 1}
+    else:
+        area = max(0, len(digits) - 10)
+        fixed = {0} if len(digits) == 9 else {0, area, area + 3}
+    shape = "".join(d if i in fixed else "x" for i, d in enumerate(digits))
+    free = "".join(d for i, d in enumerate(digits) if i not in fixed)
+    changed = iter(permute_characters(free, key, "phone" + shape, (DIGITS,)))
+    return _refill(value, "".join(next(changed) if d == "x" else d for d in shape))
+
+
 def _social(value: str, key: bytes) -> str | None:
     if value[:3] in ("000", "666") or value[0] == "9" or value[4:6] == "00" or value[7:] == "0000":
         return None
@@ -154,6 +182,7 @@ CHANGES: dict[str, Callable[[str, bytes], str | None]] = {
     "access_key": lambda v, k: permute_characters(v, k, "access_key", (BASE32,)),
     "secret": _secret,
     "phone": _phone,
+    "national_phone": _national_phone,
     "ip": _ip,
     "iso_date": _date("ymd", "-"),
     "dotted_date": _date("dmy", "."),
@@ -197,9 +226,10 @@ def pseudonymise(text: str | None, changes: Cache) -> tuple[str | None, int]:
 def pseudonyms(key: str, text: str = "text") -> Column:
     """Struct of ``text`` with pseudonyms and ``n_values``, the number of values replaced.
 
-    Replaced: e-mail names, phone numbers, IPv4 addresses, payment cards (Luhn), IBANs (mod 97),
-    US social security numbers, calendar dates from 1900 to 2099, and hexadecimal tokens and
-    access keys.  Numbers that fail their check stay.  Null stays null; empty stays empty.
+    Replaced: e-mail names, phone numbers (after a plus sign, or as written within the US, France,
+    Germany and Spain), IPv4 addresses, payment cards (Luhn), IBANs (mod 97), US social security
+    numbers, calendar dates from 1900 to 2099, and hexadecimal tokens and access keys.  Digits
+    without separators count as a national phone number only with a trunk 0 or as a Spanish mobile.  Numbers that fail their check stay.  Null stays null; empty stays empty.
     """
 
     @F.pandas_udf("text string, n_values int")
