@@ -20,21 +20,26 @@ from wordtally.llm.storage import stored
 from wordtally.llm.toxicity import learn_toxicity, toxicity
 from wordtally.sources.tables import read_table
 
+#: Column that tells rows apart.
+ROW = "row_number"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, does not reject."""
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(toxicity(model) < TOXIC_FROM)
+    return docs.where(toxicity(model) < TOXIC_FROM).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_copies(docs).where("NOT kept"))
+    docs = _with_rows(docs)
+    return _first_of_each(docs, exact_copies(docs, row_id=ROW).select(ROW, F.col("keep_id").alias("copies")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _without(docs, near_copies(docs).where("NOT kept"))
+    docs = _with_rows(docs)
+    return _first_of_each(docs, near_copies(docs, row_id=ROW).select(ROW, F.col("component_id").alias("copies")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +70,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(stored(dropped.select("doc_id"), "dropped-ids"), "doc_id", "left_anti").select(docs.columns)
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """The documents with their stored row number, as ids can repeat or be null."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest id in each group of ``copies``; null ids come last."""
+    members = docs.select(ROW, "doc_id").join(groups, ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW)).alias("first")
+    kept = stored(members.groupBy("copies").agg(first).select(f"first.{ROW}"), "kept-rows")
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wordtally.llm.components import connected_components
 from wordtally.llm.exact_copies import exact_copies
 from wordtally.llm.near_copies import near_copies
@@ -106,3 +107,12 @@ def test_passages_repeated_within_one_text_or_next_to_a_common_phrase(documents)
     pairs = [words(rng, 10) for _ in range(200)] * 2
     texts = [often, passage + words(rng, 30), *(words(rng, 30) + start + phrase + words(rng, 30) for start in pairs)]
     assert_all_passages_found(documents, [" ".join(t) for t in texts])
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_stays_of_copies_with_repeated_or_null_ids(spark, stage):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(words(rng, 60)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, a)]
+    left = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.text, r.doc_id) for r in left.collect()) == sorted([(a, 1), (b, None), (c, 2), (d, 3)])
