@@ -70,3 +70,11 @@ def test_perplexity_rules(documents):
     counts = rows[303]
     assert (counts.n_words, counts.word_chars, counts.n_symbols, counts.n_dup_lines, counts.n_repeat_words) == (10, 17, 2, 0, 0)
     assert rows[304].n_repeat_words == 10 and rows[304].base_failed
+
+
+def test_copies_do_not_narrow_the_band(documents):
+    rng = random.Random(6)
+    texts = [" ".join(sentence(rng, 80)) for _ in range(40)]
+    rows = perplexity_rules.perplexity_rules(documents(texts + texts[:1] * 60)).collect()
+    assert sum(r.kept for r in rows if r.doc_id < 40) > 35
+    assert all(r.kept for r in perplexity_rules.perplexity_rules(documents(texts[:2])).collect())

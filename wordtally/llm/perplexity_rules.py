@@ -25,6 +25,8 @@ ORDER, BITS = 4, 6
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 10, 20, 5
 #: Width of the accepted band in robust standard deviations.
 BAND = 3.0
+#: Least standard deviation of a letter's surprise, in nats, for languages whose few texts show none.
+LEAST_SPREAD = 1.0
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -149,8 +151,8 @@ def perplexity_rules(docs: DataFrame, text: str = "text", row_id: str = "doc_id"
 
     The base rules reject texts of fewer than 10 words or with over 20 % of their words in repeated
     5-word windows; null and blank texts fail them.  Of the others, those outside their language's
-    perplexity band are rejected.  The band lies around the median of the documents that pass the
-    base rules, and is wider for shorter texts, whose perplexity varies more.  Documents without a
+    perplexity band are rejected.  The band lies around the median of the different texts that pass
+    the base rules, and is wider for shorter texts, whose perplexity varies more.  Documents without a
     language share one band.
     """
     model = learn_letters(docs, text)
@@ -168,16 +170,18 @@ def perplexity_rules(docs: DataFrame, text: str = "text", row_id: str = "doc_id"
             yield pd.DataFrame(rows, columns=[*names, "letters", "surprise"])
 
     language = F.coalesce(F.col(lang), F.lit("")).alias("lang")
-    measured = docs.select(F.col(row_id).alias("id"), language, measure(F.col(text).cast("binary")).alias("m"))
+    content = F.xxhash64(text).alias("content")
+    measured = docs.select(F.col(row_id).alias("id"), language, content, measure(F.col(text).cast("binary")).alias("m"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    measured = stored(measured.select("id", "lang", "m.*").withColumn("base_failed", failed), "text-measures")
+    measured = stored(measured.select("id", "lang", "content", "m.*").withColumn("base_failed", failed), "text-measures")
 
-    passing = measured.where("NOT base_failed")
+    passing = measured.where("NOT base_failed").groupBy("lang", "content")
+    passing = passing.agg(F.first("surprise").alias("surprise"), F.first("letters").alias("letters"))
     centre = passing.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 10_000).alias("centre"))
     off = F.abs(F.col("surprise") - F.col("centre")) * F.sqrt("letters")
     spread = passing.join(centre, "lang").groupBy("lang", "centre")
     bands = spread.agg((F.percentile_approx(off, 0.5, 10_000) * BAND * 1.4826).alias("width"))
-    inside = F.coalesce(off <= F.col("width"), F.lit(False))
+    inside = F.coalesce(off <= F.greatest("width", F.lit(BAND * LEAST_SPREAD)), F.lit(False))
     return measured.join(bands, "lang", "left").select(
         F.col("id").alias(row_id),
         *names,
