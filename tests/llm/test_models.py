@@ -78,3 +78,14 @@ def test_copies_do_not_narrow_the_band(documents):
     rows = perplexity_rules.perplexity_rules(documents(texts + texts[:1] * 60)).collect()
     assert sum(r.kept for r in rows if r.doc_id < 40) > 35
     assert all(r.kept for r in perplexity_rules.perplexity_rules(documents(texts[:2])).collect())
+
+
+def test_long_texts_on_different_topics_stay(documents):
+    rng = random.Random(7)
+    texts = []
+    for n in [80] * 200 + [4000] * 30:
+        topic = sentence(rng, 15)
+        texts.append(" ".join(rng.choices(topic, k=n)))
+    rows = perplexity_rules.perplexity_rules(documents(texts)).collect()
+    assert not any(r.base_failed for r in rows)
+    assert sum(r.kept for r in rows if r.doc_id >= 200) > 26

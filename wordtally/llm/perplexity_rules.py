@@ -27,6 +27,8 @@ MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 10, 20, 5
 BAND = 3.0
 #: Least standard deviation of a letter's surprise, in nats, for languages whose few texts show none.
 LEAST_SPREAD = 1.0
+#: Share of a language's texts that are shorter than those that count as long.
+LONG = 0.9
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -152,8 +154,8 @@ def perplexity_rules(docs: DataFrame, text: str = "text", row_id: str = "doc_id"
     The base rules reject texts of fewer than 10 words or with over 20 % of their words in repeated
     5-word windows; null and blank texts fail them.  Of the others, those outside their language's
     perplexity band are rejected.  The band lies around the median of the different texts that pass
-    the base rules, and is wider for shorter texts, whose perplexity varies more.  Documents without a
-    language share one band.
+    the base rules.  Its width adds up how far long texts lie apart, which no length evens out, and
+    what chance adds in shorter ones.  Documents without a language share one band.
     """
     model = learn_letters(docs, text)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -177,11 +179,18 @@ def perplexity_rules(docs: DataFrame, text: str = "text", row_id: str = "doc_id"
 
     passing = measured.where("NOT base_failed").groupBy("lang", "content")
     passing = passing.agg(F.first("surprise").alias("surprise"), F.first("letters").alias("letters"))
-    centre = passing.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 10_000).alias("centre"))
-    off = F.abs(F.col("surprise") - F.col("centre")) * F.sqrt("letters")
+    centre = passing.groupBy("lang").agg(
+        F.percentile_approx("surprise", 0.5, 10_000).alias("centre"), F.percentile_approx("letters", LONG, 10_000).alias("long")
+    )
+    off = F.abs(F.col("surprise") - F.col("centre"))
     spread = passing.join(centre, "lang").groupBy("lang", "centre")
-    bands = spread.agg((F.percentile_approx(off, 0.5, 10_000) * BAND * 1.4826).alias("width"))
-    inside = F.coalesce(off <= F.greatest("width", F.lit(BAND * LEAST_SPREAD)), F.lit(False))
+    bands = spread.agg(
+        (F.percentile_approx(off * F.sqrt("letters"), 0.5, 10_000) * 1.4826).alias("by_letter"),
+        (F.percentile_approx(F.when(F.col("letters") >= F.col("long"), off), 0.5, 10_000) * 1.4826).alias("by_text"),
+    )
+    by_letter = F.greatest("by_letter", F.lit(LEAST_SPREAD))
+    width = BAND * F.sqrt(by_letter * by_letter / F.col("letters") + F.col("by_text") * F.col("by_text"))
+    inside = F.coalesce(off <= width, F.lit(False))
     return measured.join(bands, "lang", "left").select(
         F.col("id").alias(row_id),
         *names,
