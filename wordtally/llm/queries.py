@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm import exact_copies as exact
+from wordtally.llm import language_model, manifest, packing, perplexity_rules, pieces, pseudonyms, quality_model
 from wordtally.llm import near_copies as near
-from wordtally.llm import language_model, packing, perplexity_rules, pieces, pseudonyms, quality_model, repeated_passages, toxicity
+from wordtally.llm import repeated_passages, source_audit, toxicity, url_rules
 from wordtally.sources.tables import read_table
 
 #: Documents scoring at least this much are rejected as toxic.
@@ -18,6 +19,16 @@ TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 #: Stands for a secret; keep a real key outside the code and pass it to ``pseudonyms``.
 PSEUDONYM_KEY = "example key"
+#: Which parts of the web to take: host, path and verdict of each rule.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+#: Words in host names of advertising, gambling, spam and adult sites.
+UNWANTED_HOST_WORDS = ["ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx"]
 
 
 def remainder(row_id: str, divisor: int) -> Column:
@@ -90,3 +101,37 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scored = language_model.text_probabilities(docs, remainder("doc_id", 10) != 0)
     return scored.withColumn("held_out", remainder("doc_id", 10) == 0)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL may be used, and the rule that decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.url_verdicts(read_table(spark, tables_dir, "pages"), rules, UNWANTED_HOST_WORDS)
+
+
+def proved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's Merkle proof, checked against rows of which a seventh were tampered with."""
+    docs = read_table(spark, tables_dir, "documents")
+    chosen = F.coalesce(remainder("doc_id", 7) == 0, F.lit(False))
+
+    def digest(n_chars: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    leaf = digest(F.col("n_chars"))
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(chosen, digest(F.col("n_chars") + 1)).otherwise(leaf).alias("claimed"))
+    proofs = manifest.merkle_proofs(rows, "leaf", "lang", "doc_id", ["doc_id", "leaf", "claimed"])
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    result = proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        manifest.folded(F.col("claimed"), F.col("proof")).alias("folded_root"),
+    )
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that tell each apart."""
+    return source_audit.source_audit(read_table(spark, tables_dir, "documents"))
