@@ -151,12 +151,19 @@ def _levels(nodes: DataFrame, height: int) -> list[DataFrame]:
         )
 
 
-def _proofs(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
-    """``tree, row, subroot, proof`` of every leaf; ``tops`` has ``of, subroot, proof`` of each tree's root."""
+def _proofs(levels: list[DataFrame], tops: DataFrame | None) -> DataFrame:
+    """``tree, row, subroot, proof`` of every leaf.
+
+    ``tops`` has ``of, subroot, proof`` of each tree's root; without it, nothing lies above them.
+    """
     found = None
     for blocks in reversed(levels):
         columns = ["tree", "nodes", "rows", "subroot", "proof"]
-        ready = blocks.where("alone").join(tops, F.col("tree").eqNullSafe(F.col("of"))).select(columns)
+        ready = blocks.where("alone")
+        if tops is None:
+            ready = ready.select("tree", "nodes", "rows", F.lit("").alias("subroot"), F.array().cast(_PROOF).alias("proof"))
+        else:
+            ready = ready.join(tops, F.col("tree").eqNullSafe(F.col("of"))).select(columns)
         if found is not None:
             above = found.select(F.col("tree").alias("of"), F.col("row.block").alias("part"), "subroot", "proof")
             same = F.col("tree").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part"))
@@ -190,8 +197,7 @@ def merkle_proofs(rows: DataFrame, leaf: str, tree: str, order: str, keep: list[
         F.lit("").alias("tree"), F.col("tree").alias("at"), F.col("root").alias("node"), F.struct("tree", "root").alias("row")
     )
     top_levels = _levels(_numbered(tops), height)
-    start = rows.sparkSession.range(1).select(F.lit("").alias("of"), F.lit("").alias("subroot"), F.array().cast(_PROOF).alias("proof"))
-    tops = _proofs(top_levels, start).select(F.col("row.tree").alias("of"), F.lower(F.hex("row.root")).alias("subroot"), "proof")
+    tops = _proofs(top_levels, None).select(F.col("row.tree").alias("of"), F.lower(F.hex("row.root")).alias("subroot"), "proof")
     root = top_levels[-1].select(F.lower(F.hex("root"))).first()
     found = _proofs(levels, stored(tops, "tree-proofs"))
     return found.select("row.*", "subroot", F.lit(root[0] if root else None).cast("string").alias("root"), "proof")

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from wordtally.operators import messages, positions
 from wordtally.session import new_run_folder
+from wordtally.sources.capped import read_capped_ranges
 from wordtally.sources.files import read_records_stream
 from wordtally.sources.tables import read_table, table_path
-from wordtally.streaming import jobs
+from wordtally.streaming import jobs, tables
 from wordtally.streaming.sinks import BatchTable, BatchTextDirs, Console, ResultTopic, fan_out
 
 RESULT_TOPIC = "wordcount.results"
 DRAIN = jobs.Trigger(available_now=True)
+AT_ONCE = jobs.Trigger(interval="0 seconds")
 
 
 def topics(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -30,9 +32,13 @@ def topics(spark: SparkSession, tables_dir: str) -> list[str]:
     return sorted(r.topic for r in read_table(spark, tables_dir, "topic_records").select("topic").distinct().collect())
 
 
-def topic_stream(spark: SparkSession, tables_dir: str, topic: str, files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(
+    spark: SparkSession, tables_dir: str, topic: str, files_per_trigger: int | None = None, drop_copies: bool = True
+) -> DataFrame:
     """A stream of one topic's stored records; each batch takes at most ``files_per_trigger`` files."""
-    records = read_records_stream(spark, table_path(tables_dir, "topic_records"), max_files_per_trigger=files_per_trigger)
+    records = read_records_stream(
+        spark, table_path(tables_dir, "topic_records"), max_files_per_trigger=files_per_trigger, drop_copies=drop_copies
+    )
     return records.where(F.col("topic") == F.lit(topic))
 
 
@@ -55,7 +61,11 @@ def _published_word_counts(spark: SparkSession, tables_dir: str, name: str, keye
         base = f"{run}/{_slug(topic)}"
         sink = ResultTopic(RESULT_TOPIC, folder=f"{base}/results", delivery=delivery, extra_columns={"topic": topic})
         jobs.word_counts_job(
-            topic_stream(spark, tables_dir, topic), sink, base, keyed=keyed, trigger=DRAIN, name=f"{name}_{_slug(topic)}"
+            topic_stream(spark, tables_dir, topic, drop_copies=False),
+            sink, base, keyed=keyed,
+            seen=tables.SeenOffsets(f"{base}/seen"),
+            trigger=DRAIN,
+            name=f"{name}_{_slug(topic)}",
         ).awaitTermination()
         frames.append(
             spark.read.schema("topic STRING, key STRING, value STRING, batch_id BIGINT").parquet(f"{base}/results")
@@ -90,16 +100,58 @@ def job_word_counts_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
             dirs(records.select(F.col("value").alias("line")), batch_id)
 
         jobs.word_counts_job(
-            topic_stream(spark, tables_dir, topic), write_lines, base, trigger=DRAIN, name=f"to_files_{_slug(topic)}"
+            topic_stream(spark, tables_dir, topic, drop_copies=False),
+            write_lines, base,
+            seen=tables.SeenOffsets(f"{base}/seen"),
+            trigger=DRAIN,
+            name=f"to_files_{_slug(topic)}",
         ).awaitTermination()
-        lines = spark.read.text(f"{base}/out/batch-*")
-        frames.append(
-            lines.select(
-                F.lit(topic).alias("topic"),
-                F.regexp_extract(F.col("_metadata.file_path"), r"batch-([0-9]+)/[^/]*$", 1).cast("bigint").alias("batch_id"),
-                F.col("value").alias("line"),
-            )
+        frames.append(_batch_lines(spark, f"{base}/out/batch", topic))
+    return _union(frames)
+
+
+def _batch_lines(spark: SparkSession, prefix: str, topic: str) -> DataFrame:
+    """The lines of all directories ``<prefix>-<batch_id>``."""
+    return spark.read.text(f"{prefix}-*").select(
+        F.lit(topic).alias("topic"),
+        F.regexp_extract(F.col("_metadata.file_path"), r"-([0-9]+)[^/]*/[^/]*$", 1).cast("bigint").alias("batch_id"),
+        F.col("value").alias("line"),
+    )
+
+
+def job_capped_word_counts(spark: SparkSession, tables_dir: str, per_second: int | None = 50) -> DataFrame:
+    """Per-batch word counts of each topic's backlog, read at ``per_second`` records per partition.
+
+    A batch stands for ten seconds, so it takes ten times as many offsets of every partition.
+    """
+    run = new_run_folder(spark, "job_capped_word_counts")
+    frames = []
+    for topic in topics(spark, tables_dir):
+        base = f"{run}/{_slug(topic)}"
+        dirs = BatchTextDirs(f"{base}/out/counts", "txt")
+        records = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == F.lit(topic))
+
+        def write_lines(counted: DataFrame, batch_id: int, dirs=dirs) -> None:
+            dirs(counted.select(F.col("value").alias("line")), batch_id)
+
+        ranges = read_capped_ranges(records, per_second and 10 * per_second)
+        jobs.drain(
+            jobs.capped_word_counts_job(ranges, records, write_lines, base, trigger=AT_ONCE, name=f"capped_{_slug(topic)}")
         )
+        frames.append(_batch_lines(spark, f"{base}/out/counts", topic))
+    return _union(frames)
+
+
+def job_latest_values(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The latest message of every topic, partition and key; keys whose latest is a tombstone are gone."""
+    run = new_run_folder(spark, "job_latest_values")
+    frames = []
+    for topic in topics(spark, tables_dir):
+        base = f"{run}/{_slug(topic)}"
+        table = tables.latest_values_table(f"{base}/latest")
+        stream = topic_stream(spark, tables_dir, topic, files_per_trigger, drop_copies=False)
+        jobs.latest_values_job(stream, table, base, trigger=DRAIN, name=f"latest_{_slug(topic)}").awaitTermination()
+        frames.append(table.rows(spark).where(F.col("value").isNotNull()))
     return _union(frames)
 
 
@@ -111,7 +163,11 @@ def job_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         base = f"{run}/{_slug(topic)}"
         sink = fan_out(Console(title=topic), BatchTable(f"{base}/counts"))
         jobs.message_counts_job(
-            topic_stream(spark, tables_dir, topic), sink, base, trigger=DRAIN, name=f"message_counts_{_slug(topic)}"
+            topic_stream(spark, tables_dir, topic, drop_copies=False),
+            sink, base,
+            seen=tables.SeenOffsets(f"{base}/seen"),
+            trigger=DRAIN,
+            name=f"message_counts_{_slug(topic)}",
         ).awaitTermination()
         counts = spark.read.schema("count BIGINT, batch_id BIGINT").parquet(f"{base}/counts")
         frames.append(counts.select(F.lit(topic).alias("topic"), "batch_id", "count"))
@@ -126,7 +182,11 @@ def job_word_counts_console(spark: SparkSession, tables_dir: str) -> DataFrame:
         base = f"{run}/{_slug(topic)}"
         sink = fan_out(Console(rows=10, title=topic), BatchTable(f"{base}/counts"))
         jobs.word_counts_job(
-            topic_stream(spark, tables_dir, topic), sink, base, trigger=DRAIN, name=f"console_{_slug(topic)}"
+            topic_stream(spark, tables_dir, topic, drop_copies=False),
+            sink, base,
+            seen=tables.SeenOffsets(f"{base}/seen"),
+            trigger=DRAIN,
+            name=f"console_{_slug(topic)}",
         ).awaitTermination()
         counts = spark.read.schema("key STRING, value STRING, batch_id BIGINT").parquet(f"{base}/counts")
         frames.append(counts.select(F.lit(topic).alias("topic"), "batch_id", "value"))

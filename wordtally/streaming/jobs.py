@@ -23,6 +23,8 @@ from wordtally.functions.records import count_line, decode_utf8
 from wordtally.functions.text import tokens
 from wordtally.operators import landing
 from wordtally.sinks import ensure_dirs
+from wordtally.sources.capped import records_in
+from wordtally.streaming.tables import BatchedTable, SeenOffsets
 
 # Micro-batch interval of the service.
 BATCH_INTERVAL = "10 seconds"
@@ -43,6 +45,14 @@ class Trigger:
         return writer.trigger(processingTime=self.interval)
 
 
+def drain(query: StreamingQuery) -> None:
+    """Let a query take everything that is available, in as many batches as it needs, and stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def _messages(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     out = [F.col("topic"), F.col("partition"), F.col("offset")]
     for c in columns:
@@ -53,9 +63,19 @@ def _messages(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return records.select(*out)
 
 
-def _start(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str | None, trigger: Trigger, name: str
-) -> StreamingQuery:
+def _first_reads(handle: BatchSink, seen: SeenOffsets | None) -> BatchSink:
+    """``handle`` for the records of each batch that earlier ones did not have."""
+    if seen is None:
+        return handle
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        handle(seen.first_read(batch, batch_id), batch_id)
+        seen.add(batch, batch_id)
+
+    return once
+
+
+def _start(stream: DataFrame, handle: BatchSink, checkpoint: str | None, trigger: Trigger, name: str) -> StreamingQuery:
     writer = stream.writeStream.queryName(name)
     if checkpoint:
         writer = writer.option("checkpointLocation", f"{checkpoint}/stream")
@@ -79,34 +99,98 @@ def word_counts_job(
     checkpoint: str | None = None,
     *,
     keyed: bool = False,
+    seen: SeenOffsets | None = None,
     trigger: Trigger = Trigger(),
     name: str = "word_counts",
 ) -> StreamingQuery:
     """Count words in each micro-batch (per message key when ``keyed``) and publish ``word<TAB>count``.
 
-    Counts restart every batch; they are never running totals.
+    Counts restart every batch; they are never running totals.  If the source can hold a record
+    again, ``seen`` keeps track of positions so that each counts once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sink(batch_word_counts(batch, keyed), batch_id)
 
+    return _start(records, _first_reads(handle, seen), checkpoint, trigger, name)
+
+
+def capped_word_counts_job(
+    ranges: DataFrame,
+    records: DataFrame,
+    sink: BatchSink,
+    checkpoint: str | None = None,
+    *,
+    trigger: Trigger = Trigger(),
+    name: str = "capped_word_counts",
+) -> StreamingQuery:
+    """Count words in each micro-batch of a stored topic that is read under a rate cap.
+
+    ``ranges`` comes from :func:`wordtally.sources.capped.read_capped_ranges` over the same
+    ``records``; stop the query with :func:`drain` once it has caught up.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sink(batch_word_counts(records_in(records, batch, "value")), batch_id)
+
+    return _start(ranges, handle, checkpoint, trigger, name)
+
+
+def latest_values_job(
+    records: DataFrame,
+    table: BatchedTable,
+    checkpoint: str,
+    *,
+    trigger: Trigger = Trigger(),
+    name: str = "latest_values",
+) -> StreamingQuery:
+    """Keep the latest message of every key in ``table``, judged by offset alone.
+
+    Records without a key are left out.  Copies and records that arrive late do no harm.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.update(_messages(batch, ("key", "value", "ts")).where(F.col("key").isNotNull()), batch_id)
+
     return _start(records, handle, checkpoint, trigger, name)
 
 
+def word_totals_job(
+    results: DataFrame,
+    table: BatchedTable,
+    checkpoint: str,
+    *,
+    trigger: Trigger = Trigger(),
+    name: str = "word_totals",
+) -> StreamingQuery:
+    """Keep published word counts in ``table``, each batch's once, for running totals.
+
+    ``results`` has ``topic, batch_id, value`` with ``word<TAB>count`` values.
+    """
+    word = F.expr("substring_index(value, '\t', 1)").alias("word")
+    count = F.expr("CAST(substring_index(value, '\t', -1) AS BIGINT)").alias("count")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.update(batch.select("topic", word, "batch_id", count), batch_id)
+
+    return _start(results, handle, checkpoint, trigger, name)
+
+
 def message_counts_job(
     records: DataFrame,
     sink: BatchSink,
     checkpoint: str | None = None,
     *,
+    seen: SeenOffsets | None = None,
     trigger: Trigger = Trigger(),
     name: str = "message_counts",
 ) -> StreamingQuery:
-    """Count the messages of each micro-batch, whatever they contain, and print the count."""
+    """Count the messages of each micro-batch, whatever they contain; ``seen`` as for word counts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sink(batch.agg(F.count(F.lit(1)).alias("count")), batch_id)
 
-    return _start(records, handle, checkpoint, trigger, name)
+    return _start(records, _first_reads(handle, seen), checkpoint, trigger, name)
 
 
 def file_word_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
