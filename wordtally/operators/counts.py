@@ -174,28 +174,55 @@ def concat_counts(left: Column, right: Column) -> Column:
     return F.concat(left, right)
 
 
-def word_count_deltas(counts: DataFrame, by: Sequence[str] = ("topic",), step_ms: int = WINDOW_MS) -> DataFrame:
+def word_count_deltas(
+    counts: DataFrame, by: Sequence[str] = ("topic",), step_ms: int = WINDOW_MS, with_lost: bool = False
+) -> DataFrame:
     """Each window's count next to the same word's count one window earlier (0 if absent).
 
-    An equi-join on the previous window's end, not a window function: a window function would
-    sort each whole (topic, word) history in one task, while the join spreads by word and window.
+    Every count goes to its own window and to the next one, where they are added up; so words are
+    counted once, and no task sorts a word's whole history.  ``with_lost`` adds words that a group
+    used in the window before and no longer uses, in windows where it has any words at all.
     """
-    prev = counts.select(
-        *by,
-        (F.col("window_end_ms") + F.lit(step_ms)).alias("window_end_ms"),
-        "word",
+    here = F.struct("window_end_ms", "count", F.lit(0).cast("bigint").alias("previous_count"))
+    after = F.struct(
+        (F.col("window_end_ms") + step_ms).alias("window_end_ms"),
+        F.lit(0).cast("bigint").alias("count"),
         F.col("count").alias("previous_count"),
     )
-    joined = counts.join(prev, [*by, "window_end_ms", "word"], "left")
-    previous = F.coalesce(F.col("previous_count"), F.lit(0)).cast("bigint")
-    return joined.select(
-        *by,
-        "window_end_ms",
-        "word",
-        "count",
-        previous.alias("previous_count"),
-        (F.col("count") - previous).alias("delta"),
+    sent = counts.select(*by, "word", F.explode(F.array(here, after)).alias("to")).select(*by, "word", "to.*")
+    met = sent.groupBy(*by, "window_end_ms", "word").agg(
+        F.sum("count").alias("count"), F.sum("previous_count").alias("previous_count")
+    )
+    if with_lost:
+        active = F.max("count").over(Window.partitionBy(*by, "window_end_ms")) > 0
+        met = met.withColumn("active", active).where("active")
+    else:
+        met = met.where("count > 0")
+    return met.select(
+        *by, "window_end_ms", "word", "count", "previous_count", (F.col("count") - F.col("previous_count")).alias("delta")
+    )
+
+
+def word_pairs(messages: DataFrame) -> DataFrame:
+    """``topic, first_word, second_word, count, lift`` of neighbouring words in the same message.
+
+    ``lift`` is how much more often the pair occurs than if its words were drawn independently.
+    """
+    neighbours = F.transform(
+        F.array(tokens(F.col("value"))),
+        lambda words: F.arrays_zip(
+            F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))).alias("first_word"),
+            F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))).alias("second_word"),
+        ),
     )
+    found = messages.where("value IS NOT NULL").select("topic", F.inline(F.flatten(neighbours)))
+    pairs = found.groupBy("topic", "first_word", "second_word").agg(F.count(F.lit(1)).alias("count"))
+    first = pairs.groupBy("topic", "first_word").agg(F.sum("count").alias("as_first"))
+    second = pairs.groupBy("topic", "second_word").agg(F.sum("count").alias("as_second"))
+    total = first.groupBy("topic").agg(F.sum("as_first").alias("all_pairs"))
+    joined = pairs.join(first, ["topic", "first_word"]).join(second, ["topic", "second_word"]).join(total, "topic")
+    lift = F.col("count").cast("double") * F.col("all_pairs") / (F.col("as_first").cast("double") * F.col("as_second"))
+    return joined.select("topic", "first_word", "second_word", "count", lift.alias("lift"))
 
 
 def top_words(counts: DataFrame, by: Sequence[str] = ("topic", "window_end_ms"), k: int = 10) -> DataFrame:

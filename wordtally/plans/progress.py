@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.sources.tables import read_table
+from wordtally.streaming.progress import batch_latency
 
 TRIGGER_MS = 10_000
 
@@ -29,3 +30,8 @@ def rate_cap_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = (TRIGGER_MS - F.col("fixed_ms")) / F.col("ms_per_row")
     rate = F.when((F.col("ms_per_row") > 0) & (F.col("fixed_ms") < TRIGGER_MS), rows / (TRIGGER_MS / 1000 * F.col("partitions")))
     return fitted.select("query_id", "batches", "fixed_ms", "ms_per_row", rate.alias("max_rate"))
+
+
+def stream_batch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each micro-batch's time compares with the trigger interval."""
+    return batch_latency(read_table(spark, tables_dir, "query_progress"), TRIGGER_MS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.records import address
 from wordtally.functions.windows import window_end_ms
-from wordtally.operators import counts, messages, profiles, sketches
+from wordtally.operators import counts, keys, messages, profiles, sketches
 from wordtally.session import new_run_folder
 from wordtally.sinks import write_text_dirs
 from wordtally.sources.tables import read_table
@@ -135,6 +135,27 @@ def word_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.word_count_deltas(window_word_counts(spark, tables_dir))
 
 
+def keyed_word_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key's word counts next to those of the window before, words it stopped using included."""
+    deltas = counts.word_count_deltas(window_keyed_word_counts(spark, tables_dir), by=("topic", "key"), with_lost=True)
+    return deltas.select("topic", "window_end_ms", "key", "word", "count", "previous_count", "delta")
+
+
+def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which words follow each other in messages, and how much more often than chance."""
+    return counts.word_pairs(_messages(spark, tables_dir, "value"))
+
+
+def key_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key's sessions of activity, separated by five minutes of silence."""
+    return keys.sessions(_messages(spark, tables_dir, "key", "value", "ts"))
+
+
+def key_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF of each key's words within its topic."""
+    return keys.word_weights(key_word_counts(spark, tables_dir))
+
+
 def format_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed word counts as result records: no key, value ``word<TAB>count``."""
     return counts.format_counts(window_word_counts(spark, tables_dir))
