@@ -5,7 +5,7 @@ import json
 import pytest
 
 from wordtally.sources.kafka import assign_offsets_json, capped_partition_options, kafka_source_options
-from wordtally.streaming.sinks import kafka_sink_options
+from wordtally.streaming.sinks import kafka_sink_options, published_records, with_batch_headers
 
 
 def test_durable_and_default_delivery():
@@ -39,3 +39,12 @@ def test_each_partition_has_its_own_cap():
     options = capped_partition_options("b:9092", "msg.chat.v1", [0, 5], 50)
     assert [json.loads(o["assign"]) for o in options] == [{"msg.chat.v1": [0]}, {"msg.chat.v1": [5]}]
     assert {o["maxOffsetsPerTrigger"] for o in options} == {"500"}
+
+
+def test_result_records_name_their_batch(spark):
+    """A batch published twice can be told from two batches with equal counts."""
+    counts = spark.createDataFrame([(None, "a\t1"), ("k", "\t2")], "key string, value string")
+    sent = with_batch_headers(counts, "msg.chat.v1", 7).union(with_batch_headers(counts, "msg.chat.v1", 8))
+    read = published_records(sent.union(with_batch_headers(counts, "msg.chat.v1", 7)))
+    assert read.count() == 6
+    assert {tuple(r) for r in read.collect()} == {("msg.chat.v1", b, k, v) for b in (7, 8) for k, v in ((None, "a\t1"), ("k", "\t2"))}

@@ -56,12 +56,12 @@ def test_deltas_with_and_without_lost_words(spark):
 
 def test_word_pairs_stay_within_messages(spark):
     rows = [("t", v) for v in ("a b a", "A, b", "b", "", "!!!", None, "?a a")]
-    got = {tuple(r)[1:] for r in counts.word_pairs(spark.createDataFrame(rows, "topic string, value string")).collect()}
-    assert got == {
-        ("a", "b", 2, pytest.approx(2 * 5 / (3 * 2))),
-        ("b", "a", 1, pytest.approx(1 * 5 / (1 * 3))),
-        ("", "a", 1, pytest.approx(1 * 5 / (1 * 3))),
-        ("a", "a", 1, pytest.approx(1 * 5 / (3 * 3))),
+    pairs = counts.word_pairs(spark.createDataFrame(rows, "topic string, value string")).collect()
+    assert {(r.first_word, r.second_word): (r["count"], r.lift) for r in pairs} == {
+        ("a", "b"): (2, pytest.approx(2 * 5 / (3 * 2))),
+        ("b", "a"): (1, pytest.approx(1 * 5 / (1 * 3))),
+        ("", "a"): (1, pytest.approx(1 * 5 / (1 * 3))),
+        ("a", "a"): (1, pytest.approx(1 * 5 / (3 * 3))),
     }
 
 

@@ -124,6 +124,17 @@ def fill_window_gaps(
     )
 
 
+def fill_partition_gaps(counts: DataFrame) -> DataFrame:
+    """Every partition's count in each window between its topic's first and last one, 0 where it has none."""
+    spans = counts.groupBy("topic").agg(F.min("window_end_ms").alias("lo"), F.max("window_end_ms").alias("hi"))
+    spans = counts.select("topic", "partition").distinct().join(spans, "topic")
+    by = ["topic", "partition"]
+    grid = integer_grid(spans, by, "lo", "hi", WINDOW_MS, "window_end_ms")
+    return grid.join(counts, [*by, "window_end_ms"], "left").select(
+        *by, "window_end_ms", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
+    )
+
+
 def format_counts(counts: DataFrame, carry: Sequence[str] = ("topic", "window_end_ms")) -> DataFrame:
     """Result records with no key and value ``word<TAB>count``."""
     return counts.select(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.operators import messages, positions
+from wordtally.operators.counts import fill_partition_gaps
 from wordtally.session import new_run_folder
 from wordtally.sources.capped import read_capped_ranges
 from wordtally.sources.files import read_records_stream
@@ -59,7 +60,7 @@ def _published_word_counts(spark: SparkSession, tables_dir: str, name: str, keye
     frames = []
     for topic in topics(spark, tables_dir):
         base = f"{run}/{_slug(topic)}"
-        sink = ResultTopic(RESULT_TOPIC, folder=f"{base}/results", delivery=delivery, extra_columns={"topic": topic})
+        sink = ResultTopic(RESULT_TOPIC, folder=f"{base}/results", delivery=delivery, stream=topic, extra_columns={"topic": topic})
         jobs.word_counts_job(
             topic_stream(spark, tables_dir, topic, drop_copies=False),
             sink, base, keyed=keyed,
@@ -193,6 +194,56 @@ def job_word_counts_console(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union(frames)
 
 
+def word_totals(spark: SparkSession, results_folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Running totals of published word counts: ``topic, word, total, batches, last_batch_id``.
+
+    ``results_folder`` holds published records ``topic, batch_id, value``; a batch counts once, however
+    often it was published.
+    """
+    run = new_run_folder(spark, "word_totals")
+    reader = spark.readStream.schema("topic STRING, batch_id BIGINT, value STRING")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    table = tables.published_counts_table(f"{run}/counts")
+    jobs.word_totals_job(reader.parquet(results_folder), table, run, trigger=DRAIN).awaitTermination()
+    return table.rows(spark).groupBy("topic", "word").agg(
+        F.sum("count").alias("total"), F.count(F.lit(1)).alias("batches"), F.max("batch_id").alias("last_batch_id")
+    )
+
+
+def job_live_partition_counts(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Messages of each partition in every window between its topic's first and last, zeros included."""
+    run = new_run_folder(spark, "job_live_partition_counts")
+    frames = []
+    for topic in topics(spark, tables_dir):
+        base = f"{run}/{_slug(topic)}"
+        stream = topic_stream(spark, tables_dir, topic, files_per_trigger, drop_copies=False)
+        jobs.live_partition_counts_job(
+            stream, None, Console(title=topic), base, trigger=DRAIN, name=f"live_{_slug(topic)}"
+        ).awaitTermination()
+        frames.append(tables.partition_counts_table(f"{base}/counts").rows(spark))
+    return fill_partition_gaps(_union(frames))
+
+
+def job_event_time_sliding_word_counts(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Word counts per 30-second window of record time, sliding by ten; each emitted once its watermark passes."""
+    run = new_run_folder(spark, "job_event_time_sliding_word_counts")
+    frames = []
+    for topic in topics(spark, tables_dir):
+        base = f"{run}/{_slug(topic)}"
+        jobs.event_time_sliding_word_counts_job(
+            topic_stream(spark, tables_dir, topic, files_per_trigger),
+            f"{base}/windows",
+            base,
+            trigger=DRAIN,
+            name=f"event_time_sliding_{_slug(topic)}",
+        ).awaitTermination()
+        frames.append(
+            spark.read.schema("topic STRING, window_end_ms BIGINT, word STRING, count BIGINT").parquet(f"{base}/windows")
+        )
+    return _union(frames)
+
+
 def job_event_time_word_counts(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Word counts per 10-second window of record time, each window emitted once its watermark passes."""
     run = new_run_folder(spark, "job_event_time_word_counts")

@@ -21,10 +21,11 @@ from pyspark.sql.window import Window
 
 from wordtally.functions.records import count_line, decode_utf8
 from wordtally.functions.text import tokens
+from wordtally.functions.windows import WINDOW_MS, window_end_ms
 from wordtally.operators import landing
 from wordtally.sinks import ensure_dirs
 from wordtally.sources.capped import records_in
-from wordtally.streaming.tables import BatchedTable, SeenOffsets
+from wordtally.streaming.tables import BatchedTable, SeenOffsets, partition_counts_table
 
 # Micro-batch interval of the service.
 BATCH_INTERVAL = "10 seconds"
@@ -176,6 +177,57 @@ def word_totals_job(
     return _start(results, handle, checkpoint, trigger, name)
 
 
+def live_partition_counts_job(
+    records: DataFrame,
+    ticks: DataFrame | None,
+    reports: BatchSink,
+    checkpoint: str,
+    *,
+    trigger: Trigger = Trigger(),
+    name: str = "live_partition_counts",
+) -> StreamingQuery:
+    """Report each partition's messages per 10-second window of record time, zeros included.
+
+    ``ticks`` is a stream with a ``timestamp`` that goes on when no message comes, such as Spark's
+    ``rate`` source.  A batch reports the windows that ended since the last tick, for every partition
+    seen so far, and the new count of each window that its messages fall into, however late.  All
+    counts stay in the table ``<checkpoint>/counts`` (see :func:`partition_counts_table`).
+    """
+    counts = partition_counts_table(f"{checkpoint}/counts")
+    seen = SeenOffsets(f"{checkpoint}/seen")
+    clock = BatchedTable(f"{checkpoint}/clock", "tick BIGINT", lambda rows: rows.agg(F.max("tick").alias("tick")))
+    columns = ["topic", "partition", "offset", "timestamp"]
+    stream = records.select(*columns)
+    if ticks is not None:
+        nothing = [F.lit(None).cast(stream.schema[c].dataType).alias(c) for c in columns[:3]]
+        stream = stream.union(ticks.select(*nothing, "timestamp"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            messages = batch.where("topic IS NOT NULL")
+            fresh = seen.first_read(messages, batch_id).select("topic", "partition", window_end_ms("timestamp").alias("window_end_ms"))
+            counts.update(fresh.withColumn("count", F.lit(1).cast("bigint")), batch_id)
+            clock.update(batch.where("topic IS NULL").select(F.unix_millis("timestamp").alias("tick")), batch_id)
+            known = counts.rows(spark, before=batch_id + 1)
+            due = fresh.distinct()
+            before, now = (clock.rows(spark, before=b).agg(F.max("tick")).first()[0] for b in (batch_id, batch_id + 1))
+            if now is not None:
+                # Without an earlier tick only the last window has just ended.
+                first = (now if before is None else before + WINDOW_MS) // WINDOW_MS * WINDOW_MS
+                ended = F.explode(F.sequence(F.lit(first), F.lit(now), F.lit(WINDOW_MS)))
+                if first <= now:
+                    due = due.union(known.select("topic", "partition").distinct().select("*", ended)).distinct()
+            found = due.join(known, ["topic", "partition", "window_end_ms"], "left")
+            reports(found.select("topic", "partition", "window_end_ms", F.coalesce("count", F.lit(0)).alias("count")), batch_id)
+            seen.add(messages, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(stream, handle, checkpoint, trigger, name)
+
+
 def message_counts_job(
     records: DataFrame,
     sink: BatchSink,
@@ -301,6 +353,36 @@ def event_time_word_counts_job(
     return trigger.apply(writer).start()
 
 
+def event_time_sliding_word_counts_job(
+    records: DataFrame,
+    output_folder: str,
+    checkpoint: str,
+    *,
+    window: str = "30 seconds",
+    slide: str = BATCH_INTERVAL,
+    delay: str = "0 seconds",
+    trigger: Trigger = Trigger(),
+    name: str = "event_time_sliding_word_counts",
+) -> StreamingQuery:
+    """Count words over overlapping windows of record time; emit each once the watermark passes it.
+
+    Words are counted once per ``slide``; a second aggregate adds those counts up for each window, so
+    a word's occurrences are not copied into every window that holds them.  Late rows are dropped.
+    """
+    words = records.withWatermark("timestamp", delay).select(
+        "topic", "timestamp", F.explode(tokens(decode_utf8("value"))).alias("word")
+    )
+    steps = words.groupBy("topic", F.window("timestamp", slide).alias("step"), "word").agg(F.count(F.lit(1)).alias("count"))
+    windows = (
+        steps.groupBy("topic", F.window(F.window_time("step"), window, slide).alias("w"), "word")
+        .agg(F.sum("count").alias("count"))
+        .select("topic", F.unix_millis(F.col("w.end")).alias("window_end_ms"), "word", "count")
+    )
+    writer = windows.writeStream.queryName(name).outputMode("append").format("parquet")
+    writer = writer.option("path", output_folder).option("checkpointLocation", f"{checkpoint}/stream")
+    return trigger.apply(writer).start()
+
+
 def sliding_batch_word_counts_job(
     records: DataFrame,
     output_folder: str,
