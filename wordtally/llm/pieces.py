@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -21,12 +21,18 @@ from sentencepiece import sentencepiece_model_pb2
 from wordtally.llm.words import CACHE_ENTRIES
 
 SPACE = "▁"
-_UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_LETTER = r"[^\W\d_]"
+# The same, but letters and other characters apart; and the edges between them.
+_PART = re.compile(f"{SPACE}*(?:{_LETTER}+|(?:(?!{_LETTER})[^{SPACE}])+)|{SPACE}+")
+_EDGE = re.compile(f"(?=({_LETTER}(?!{_LETTER})[^{SPACE}]|(?!{_LETTER})[^{SPACE}]{_LETTER}))")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
 _UNIGRAM, _BPE = 1, 2
 #: Words merged as one row of a matrix; longer ones are merged one at a time.
 LONGEST_ROW = 48
+#: Texts segmented together; bounds a worker's memory.
+BLOCK = 512
 
 
 class PieceModel:
@@ -45,7 +51,13 @@ class PieceModel:
         normal = [i for i, p in enumerate(pieces) if p[2] == _NORMAL]
         hashes = np.array([_hash(pieces[i][0]) for i in normal], np.uint64)
         order = hashes.argsort()
-        self.keys, self.ids = hashes[order], np.array(normal)[order]
+        self.keys, self.ids = hashes[order], np.array(normal, np.int32)[order]
+        # Most substrings are no piece; the upper bits of their hash tell that without a search.
+        self.likely = np.zeros(2**20, bool)
+        self.likely[hashes >> np.uint64(44)] = True
+        # Few pieces span an edge between letters and other characters; texts without such an edge
+        # can be cut at all of them, which leaves far fewer different words.
+        self.spanned = sorted({edge for i in normal for edge in _EDGE.findall(pieces[i][0])})
         self.scores = np.array([p[1] for p in pieces])
         self.unknown_score = self.scores[normal].min() - 10
         self.longest = max(len(pieces[i][0]) for i in normal)
@@ -53,47 +65,70 @@ class PieceModel:
         self.bytes = [p.replace(SPACE, " ").encode() if kind == _NORMAL else b"" for p, _, kind in pieces]
         for value, i in self.byte_ids.items():
             self.bytes[i] = bytes([value])
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; null and empty texts have none."""
-        units = [_UNIT.findall((self.prefix + t).replace(" ", SPACE)) if t else [] for t in texts]
+        found = [self._units((self.prefix + t).replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > CACHE_ENTRIES:
             self.known.clear()
         by_length = defaultdict(list)
-        for unit in {u for found in units for u in found} - self.known.keys():
+        for unit in set().union(*found) - self.known.keys():
             by_length[len(unit)].append(unit)
         for length, group in by_length.items():
-            rows = max(1, 2_000_000 // (length * self.longest))
+            rows = max(1, 1_000_000 // (length * min(length, self.longest)))
             for i in range(0, len(group), rows):
                 self.known |= zip(group[i : i + rows], self._segment(group[i : i + rows], length), strict=True)
-        none = np.empty(0, np.int32)
-        return [np.concatenate([self.known[u] for u in found]) if found else none for found in units]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, units)), np.int32) for units in found]
+
+    def _units(self, text: str) -> list[str]:
+        """Parts of the text that no piece crosses."""
+        return (_WORD if any(edge in text for edge in self.spanned) else _PART).findall(text)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text again; bytes that are not UTF-8 come out as replacement characters."""
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
-    def _segment(self, words: list[str], length: int) -> list[np.ndarray]:
+    def _segment(self, words: list[str], length: int) -> list[bytes]:
+        """32-bit ids of each word; all words have the same length."""
         letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), length)
         table = np.full((len(words), length, min(length, self.longest) + 1), -1, np.int32)
         hashes = np.zeros(letters.shape, np.uint64)
         for size in range(1, table.shape[2]):
             count = length - size + 1
             hashes = _extend(hashes[:, :count], letters[:, size - 1 :])
-            at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-            table[:, :count, size] = np.where(self.keys[at] == hashes, self.ids[at], -1)
+            row, start = np.nonzero(self.likely[hashes >> np.uint64(44)])
+            wanted = hashes[row, start]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            table[row, start, size] = np.where(self.keys[at] == wanted, self.ids[at], -1)
         if self.kind == _UNIGRAM:
-            ends = self._best_path(table)
+            starts = self._best_path(table)
         elif length <= LONGEST_ROW:
-            ends = self._merged(table)
+            starts = self._merged(table)
         else:
-            ends = [self._merged_long(rows) for rows in table]
-        return [self._ids(*row) for row in zip(words, table, ends, strict=True)]
-
-    def _best_path(self, table: np.ndarray) -> list[list[int]]:
-        """Viterbi search: at each letter, the best way to end a piece there."""
+            starts = np.array([self._merged_long(rows) for rows in table])
+
+        row, start = np.nonzero(starts)
+        size = np.where(np.diff(row, append=-1) == 0, np.append(start[1:], 0), length) - start
+        ids = table[row, start, size]
+        first = np.searchsorted(row, np.arange(len(words) + 1))
+        packed, edges = ids.tobytes(), (4 * first).tolist()
+        found = [packed[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+        for i in np.unique(row[ids < 0]).tolist():
+            own = slice(first[i], first[i + 1])
+            found[i] = self._with_bytes(words[i], ids[own], start[own])
+        return found
+
+    def _with_bytes(self, word: str, ids: np.ndarray, start: np.ndarray) -> bytes:
+        """Ids of a word with letters that no piece has; those are spelled in bytes."""
+        spelled = []
+        for piece, at in zip(ids.tolist(), start.tolist(), strict=True):
+            spelled += [piece] if piece >= 0 else [self.byte_ids[b] for b in word[at].encode("utf-8", "replace")]
+        return np.array(spelled, np.int32).tobytes()
+
+    def _best_path(self, table: np.ndarray) -> np.ndarray:
+        """Viterbi search: at each letter, the best way to end a piece there.  Marks where pieces start."""
         words, length, sizes = table.shape
         best, back = np.zeros((words, length + 1)), np.zeros((words, length + 1), np.int64)
         for end in range(1, length + 1):
@@ -103,33 +138,38 @@ class PieceModel:
             total = best[:, end - size] + gain
             back[:, end] = size[total.argmax(1)]
             best[:, end] = total.max(1)
-        ends = []
-        for row in back:
-            path = [length]
-            while path[-1]:
-                path.append(path[-1] - int(row[path[-1]]))
-            ends.append(path[-2::-1])
-        return ends
-
-    def _merged(self, table: np.ndarray) -> list[np.ndarray]:
-        """BPE: in each word, merge the two neighbours that make the best piece, again and again."""
+        starts, row, end = np.zeros((words, length), bool), np.arange(words), np.full(words, length)
+        while len(row):
+            end = end - back[row, end]
+            starts[row, end] = True
+            row, end = row[end > 0], end[end > 0]
+        return starts
+
+    def _merged(self, table: np.ndarray) -> np.ndarray:
+        """BPE: in each word, merge the two neighbours that make the best piece, again and again.
+
+        Marks where pieces start.  Words that are done leave the matrix.
+        """
         words, length, sizes = table.shape
-        row = np.arange(words)
+        result = np.ones((words, length), bool)
+        row, starts = np.arange(words), np.ones((words, length), bool)
         stop = np.tile(np.append(np.arange(1, length + 1), length), (words, 1))  # end of the piece from here
-        starts = np.ones((words, length), bool)
-        while True:
+        flat, place = table.ravel(), np.arange(length) * sizes
+        while len(row):
             after = np.take_along_axis(stop, stop[:, :-1], 1)
             size = after - np.arange(length)
             fits = starts & (stop[:, :-1] < length) & (size < sizes)
-            ids = np.take_along_axis(table, np.where(fits, size, 0)[:, :, None], 2)[:, :, 0]
-            scores = np.where(fits & (ids >= 0), self.scores[ids], -np.inf)
+            ids = flat[(row * (length * sizes))[:, None] + place + np.where(fits, size, 0)]
+            scores = np.where(ids >= 0, self.scores[ids], -np.inf)
             at = scores.argmax(1)
-            active = row[scores[row, at] > -np.inf]
-            if not len(active):
-                return [np.append(np.flatnonzero(s)[1:], length) for s in starts]
-            at = at[active]
-            starts[active, stop[active, at]] = False
-            stop[active, at] = after[active, at]
+            n = np.arange(len(row))
+            more = scores[n, at] > -np.inf
+            result[row[~more]] = starts[~more]
+            row, starts, stop, after, at = row[more], starts[more], stop[more], after[more], at[more]
+            n = np.arange(len(row))
+            starts[n, stop[n, at]] = False
+            stop[n, at] = after[n, at]
+        return result
 
     def _merged_long(self, table: np.ndarray) -> np.ndarray:
         """The same for one long word; all places where the best piece arises are merged at once."""
@@ -143,15 +183,9 @@ class PieceModel:
             at = np.flatnonzero(scores == scores.max())
             run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
             edges = np.delete(edges, at[(np.arange(len(at)) - run) % 2 == 0] + 1)
-        return edges[1:]
-
-    def _ids(self, word: str, table: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        ids, start = [], 0
-        for end in ends:
-            piece = table[start, end - start]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in word[start:end].encode("utf-8", "replace")]
-            start = end
-        return np.array(ids, np.int32)
+        starts = np.zeros(len(table), bool)
+        starts[edges[:-1]] = True
+        return starts
 
 
 def _extend(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -175,10 +209,12 @@ def load(path: str) -> PieceModel:
 def encoded(model_path: str, text: str = "text") -> Column:
     """Ids of each whole text under the model, a file that every worker can open."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(load(model_path).encode(texts.to_list()), dtype=object)
+            ids = [i for at in range(0, len(texts), BLOCK) for i in load(model_path).encode(texts.slice(at, BLOCK).to_pylist())]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
     return encode(F.col(text))
 
@@ -186,9 +222,10 @@ def encoded(model_path: str, text: str = "text") -> Column:
 def decoded(model_path: str, ids: str = "ids") -> Column:
     """Text of each list of ids; null stays null."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pd.Series([None if i is None else load(model_path).decode(i) for i in lists], dtype=object)
+            found = (i.values.to_numpy() if i.is_valid else None for i in lists)
+            yield pa.array([None if i is None else load(model_path).decode(i) for i in found], pa.string())
 
     return decode(F.col(ids))
