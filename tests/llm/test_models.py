@@ -30,6 +30,19 @@ def test_toxicity_needs_the_pair(spark, documents):
     assert np.mean([a == b for a, b in held_out]) > 0.97
 
 
+def test_toxicity_of_words_that_mean_nothing_alone():
+    """Texts are toxic with exactly one of two words, so neither word says anything by itself."""
+    rng, rows, toxic = random.Random(3), [], []
+    for _ in range(2400):
+        one, other = rng.random() < 0.5, rng.random() < 0.5
+        found = sentence(rng) + ["zorgish"] * one + ["plumians"] * other
+        rows.append(" ".join(found))
+        toxic.append(int(one != other))
+    buckets = [np.array(sorted({b for w in toxicity.split_words(t) for b in toxicity.term_buckets(w)})) for t in rows]
+    model = toxicity.fit(buckets[:1800], np.array(toxic[:1800]))
+    assert np.mean([(model.score(t) > 0.5) == y for t, y in zip(rows[1800:], toxic[1800:], strict=True)]) > 0.95
+
+
 def test_scores_without_labels(spark, documents):
     docs = documents([None, "", "some text"])
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")

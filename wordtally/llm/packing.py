@@ -20,6 +20,8 @@ from wordtally.llm.words import Cache
 
 #: Split pattern of the byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Marks in a text that are one token each, whatever stands around them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces that are packed together in one task.
 GROUP_PIECES = 8192
 
@@ -30,16 +32,16 @@ _SPACE_BESIDE_SPACE = re.compile(r"\s | \s")
 def _encoder(ranks_path: str):
     with open(ranks_path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
     def packed(text: str) -> bytes:
-        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     after_space = Cache(lambda word: packed(" " + word))
 
     def encode(text: str) -> bytes:
         # No token spans a single space between two words, so words can be encoded one by one.
-        if _SPACE_BESIDE_SPACE.search(text):
+        if _SPACE_BESIDE_SPACE.search(text) or any(mark in text for mark in SPECIAL_TOKENS):
             return packed(text)
         first, *rest = text.split(" ")
         return packed(first) + b"".join(map(after_space.__getitem__, rest))

@@ -23,6 +23,27 @@ LETTERS, CAPITALS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 ROUNDS = 8
 
+#: Characters of an IBAN, by country.
+IBAN_LENGTHS = """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18
+    FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21
+    LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27
+    ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20
+""".split()
+
+
+def _iban_pattern() -> str:
+    """An alternative for each length: the country, two check digits, then groups of four."""
+    countries: dict[int, list[str]] = {}
+    for entry in IBAN_LENGTHS:
+        countries.setdefault(int(entry[2:]) - 4, []).append(entry[:2])
+    forms = (
+        rf"(?:{'|'.join(names)})\d\d(?:[ ]?[A-Z0-9]{{4}}){{{n // 4}}}" + (rf"[ ]?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+        for n, names in countries.items()
+    )
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(forms)})"
+
+
 #: One alternative for each kind of value; the name picks the check and the format.
 PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]{1,64}(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))
@@ -34,11 +55,11 @@ PATTERN = re.compile(
         |49(?:[ ./-]?\d){9,11}
         |\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4})(?!\w))
     |(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
-    |(?P<iso_date>(?<![\w-])\d{4}-\d\d-\d\d(?![\w-]))
+    |(?P<iso_date>(?<![\w-])\d{4}-\d\d-\d\d(?:(?=T\d\d:)|(?![\w-])))
     |(?P<dotted_date>(?<![\w.])\d\d\.\d\d\.\d{4}(?!\w|\.\d))
     |(?P<slashed_date>(?<![\w/])\d\d/\d\d/\d{4}(?![\w/]))
     |(?P<social>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
-    |(?P<iban>(?<!\w)[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
+    |(?P<iban>(?<!\w)IBAN_FORMS(?!\w))
     |(?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?:[ ]\d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|-\d))
     |(?P<national_phone>(?<![\w.,/+-])(?:
         (?:1[ .-])?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}
@@ -47,7 +68,7 @@ PATTERN = re.compile(
         |01[5-7]\d{8,9}
         |[6-9]\d\d(?:[ .-]\d\d){3}
         |(?<!\d[ ])[6-9]\d\d[ -]\d{3}[ -]\d{3}(?![ ]\d)
-        |[67]\d{8})(?!\w|[.,/-]\d))""",
+        |[67]\d{8})(?!\w|[.,/-]\d))""".replace("IBAN_FORMS", _iban_pattern()),
     re.VERBOSE,
 )
 _DIGIT = re.compile("[0-9]")
@@ -113,7 +134,7 @@ def _card(value: str, key: bytes) -> str | None:
 def _iban(value: str, key: bytes) -> str | None:
     plain = value.replace(" ", "")
     country, account = plain[:2], plain[4:]
-    if not 11 <= len(account) <= 30 or iban_check(country, account) != plain[2:4]:
+    if iban_check(country, account) != plain[2:4]:
         return None
     changed = permute_characters(account, key, "iban", (DIGITS, CAPITALS))
     return _refill(value, country + iban_check(country, changed) + changed)
@@ -229,7 +250,8 @@ def pseudonyms(key: str, text: str = "text") -> Column:
     Replaced: e-mail names, phone numbers (after a plus sign, or as written within the US, France,
     Germany and Spain), IPv4 addresses, payment cards (Luhn), IBANs (mod 97), US social security
     numbers, calendar dates from 1900 to 2099, and hexadecimal tokens and access keys.  Digits
-    without separators count as a national phone number only with a trunk 0 or as a Spanish mobile.  Numbers that fail their check stay.  Null stays null; empty stays empty.
+    without separators count as a national phone number only with a trunk 0 or as a Spanish mobile.
+    Numbers that fail their check stay.  Null stays null; empty stays empty.
     """
 
     @F.pandas_udf("text string, n_values int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from wordtally.sources.tables import read_table
 TOXIC_FROM = 0.7
 #: Documents scoring at least this much count as good text.
 GOOD_FROM = 0.3
-#: Stands for a secret; keep a real key outside the code and pass it to ``pseudonyms``.
-PSEUDONYM_KEY = "example key"
+#: Key of the pseudonyms: the environment variable of that name, or a new random one for each start,
+#: so that nobody can undo them.  Set it to link values across runs.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 #: Which parts of the web to take: host, path and verdict of each rule.
 URL_RULES = [
     ("org", "/", "allow"),

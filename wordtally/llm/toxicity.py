@@ -53,10 +53,32 @@ class FactorisationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[ids].sum() + pairs, -30, 30))))
 
 
+def telling_pairs(rows: list[np.ndarray], toxic: np.ndarray, seen: np.ndarray, common: int = 2048, most: int = 256) -> np.ndarray:
+    """Buckets that tell the labels apart only together with another one.
+
+    Looks at all pairs of the ``common`` most frequent buckets and returns those of the clearest
+    pairs, ``most`` at most.
+    """
+    frequent = np.sort(np.argsort(-seen.sum(0), kind="stable")[:common])
+    shares, spread = [], 1e-9
+    for label in (0, 1):
+        chosen = np.flatnonzero(toxic == label)
+        holds = np.zeros((len(chosen), len(frequent)), np.float32)
+        for at, i in enumerate(chosen):
+            holds[at, np.isin(frequent, rows[i], assume_unique=True)] = 1
+        shares.append(holds.T @ holds / len(chosen))
+        spread = spread + (shares[-1] * (1 - shares[-1]) + 1e-3) / len(chosen)
+    gap = np.triu(np.abs(shares[1] - shares[0]) / np.sqrt(spread), 1)
+    first, second = np.nonzero(gap > 6)
+    order = np.argsort(-gap[first, second], kind="stable")[: most // 2]
+    return np.unique(frequent[np.concatenate([first[order], second[order]])])
+
+
 def fit(rows: list[np.ndarray], toxic: np.ndarray, terms: int = 4096, factors: int = 4, steps: int = 150) -> FactorisationMachine:
     """Learn from rows of distinct term buckets.
 
-    The buckets whose frequency differs most between the two labels get weights.  Training is
+    The buckets whose frequency differs most between the two labels get weights, and those that
+    differ only in pairs.  Training is
     full-batch Adam on the logistic loss with both labels weighted alike.  Without rows of both
     labels every text scores the share of toxic rows (0 without any rows).
     """
@@ -71,7 +93,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, terms: int = 4096, factors: i
     p, q = yes / (toxic == 1).sum(), no / (toxic == 0).sum()
     gap = np.abs(p - q) / np.sqrt((p * (1 - p) + 1e-3) / (toxic == 1).sum() + (q * (1 - q) + 1e-3) / (toxic == 0).sum())
     best = np.argsort(-gap, kind="stable")[:terms]
-    best = np.sort(best[gap[best] > 3])
+    best = np.union1d(best[gap[best] > 3], telling_pairs(rows, toxic, seen))
     found = [np.flatnonzero(np.isin(best, row, assume_unique=True)) for row in rows]
     ids, owner = np.concatenate(found), np.repeat(np.arange(len(rows)), [len(f) for f in found])
 
