@@ -27,35 +27,26 @@ def exact_copies(
     ``group_size``, ``kept`` and ``text_sha256``.  Null and empty texts form one group.  Rows that
     repeat an id and its text all count towards ``group_size`` and share one verdict.
 
-    Texts are grouped by a 128-bit hash.  A group whose smallest and largest text differ holds a
-    hash collision; its rows are grouped by the texts themselves.  Copies combine in their own map
-    task first, so a group of any size reaches the shuffle as one row per task.
+    Texts are grouped by a 128-bit hash, and only groups of two or more are compared by their texts.
+    A group whose smallest and largest text differ holds a hash collision; its rows are grouped by
+    the texts themselves.  Copies combine in their own map task first, so a group of any size
+    reaches the shuffle as one row per task.
     """
     rows = docs.select(F.col(row_id).alias("id"), normalised(F.col(text)).alias("content"))
     rows = rows.withColumn("hash", F.unhex(content_hash(F.col("content"))))
-    groups = stored(
-        rows.groupBy("hash")
-        .agg(
-            F.min("id").alias("keep_id"),
-            F.count("*").alias("group_size"),
-            (F.min("content") != F.max("content")).alias("collides"),
-        )
-        .where("group_size > 1"),
-        "text-groups",
-    )
-    narrow = rows.select("id", "hash", F.sha2("content", 256).alias("text_sha256"))
-    result = _with_groups(narrow, groups.where("NOT collides").drop("collides"), ["hash"])
-    collisions = groups.where("collides").select("hash")
-    if not collisions.isEmpty():
-        clashing = rows.join(collisions, "hash", "left_semi")
-        by_text = clashing.groupBy("content").agg(
-            F.min("id").alias("keep_id"), F.count("*").alias("group_size")
-        )
-        clashing = clashing.withColumn("text_sha256", F.sha2("content", 256))
-        result = _with_groups(
-            narrow.join(collisions, "hash", "left_anti"), groups.drop("collides"), ["hash"]
-        ).unionByName(_with_groups(clashing, by_text, ["content"]))
-    return result.withColumnRenamed("id", row_id)
+    narrow = stored(rows.select("id", "hash", F.sha2("content", 256).alias("text_sha256")), "text-hashes")
+    groups = narrow.groupBy("hash").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stored(groups.where("group_size > 1"), "text-groups")
+    compared = rows.join(groups.select("hash"), "hash", "left_semi").groupBy("hash")
+    differ = compared.agg((F.min("content") != F.max("content")).alias("differ")).where("differ")
+    collisions = stored(differ.select("hash"), "hash-collisions")
+    if collisions.isEmpty():
+        return _with_groups(narrow, groups, ["hash"]).withColumnRenamed("id", row_id)
+    clashing = rows.join(collisions, "hash", "left_semi")
+    by_text = clashing.groupBy("content").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    clashing = clashing.withColumn("text_sha256", F.sha2("content", 256))
+    result = _with_groups(narrow.join(collisions, "hash", "left_anti"), groups, ["hash"])
+    return result.unionByName(_with_groups(clashing, by_text, ["content"])).withColumnRenamed("id", row_id)
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:

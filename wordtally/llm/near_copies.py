@@ -116,7 +116,9 @@ def near_copies(
     )
     mixed = split.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     mixed = stored(split.join(mixed, "value", "left_semi").select("id", "component").distinct(), "mixed-documents")
-    rest = stored(_across(mixed, docs, width, percent).join(pairs, ["a", "b"], "left_anti"), "pairs-left")
+    # Stored first, so that a pair that shares many values is one row before it meets another table.
+    crossing = stored(_across(mixed, docs, width, percent), "crossing-pairs")
+    rest = stored(crossing.join(pairs, ["a", "b"], "left_anti"), "pairs-left")
     if not rest.isEmpty():
         components = connected_components(links.union(confirmed(rest, docs, width, percent)))
 
