@@ -20,26 +20,28 @@ from wordtally.llm.storage import stored
 from wordtally.llm.toxicity import learn_toxicity, toxicity
 from wordtally.sources.tables import read_table
 
-#: Column that tells rows apart.
+#: Name and mark of the column that tells rows apart; an input column of that name is left alone.
 ROW = "row_number"
+MARK = {"numbered_by": "corpus_pipeline"}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, does not reject."""
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(toxicity(model) < TOXIC_FROM).withColumn(ROW, F.monotonically_increasing_id())
+    return _numbered(docs.where(toxicity(model) < TOXIC_FROM))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    docs = _with_rows(docs)
-    return _first_of_each(docs, exact_copies(docs, row_id=ROW).select(ROW, F.col("keep_id").alias("copies")))
+    docs, row = _with_rows(docs)
+    copies = exact_copies(docs, row_id=row).where("group_size > 1")
+    return _first_of_each(docs, row, copies.select(row, F.col("keep_id").alias("copies")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    docs = _with_rows(docs)
-    return _first_of_each(docs, near_copies(docs, row_id=ROW).select(ROW, F.col("component_id").alias("copies")))
+    docs, row = _with_rows(docs)
+    return _first_of_each(docs, row, near_copies(docs, row_id=row).select(row, F.col("component_id").alias("copies")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,14 +72,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _with_rows(docs: DataFrame) -> DataFrame:
-    """The documents with their stored row number, as ids can repeat or be null."""
-    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+def _row_column(docs: DataFrame) -> str | None:
+    return next((f.name for f in docs.schema if f.metadata == MARK), None)
 
 
-def _first_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The row with the smallest id in each group of ``copies``; null ids come last."""
-    members = docs.select(ROW, "doc_id").join(groups, ROW)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW)).alias("first")
-    kept = stored(members.groupBy("copies").agg(first).select(f"first.{ROW}"), "kept-rows")
-    return docs.join(kept, ROW, "left_semi").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a row number under a name that they don't use yet."""
+    if _row_column(docs):
+        return docs
+    name = ROW
+    while name in docs.columns:
+        name = f"_{name}"
+    return docs.withColumn(name, F.monotonically_increasing_id()).withMetadata(name, MARK)
+
+
+def _with_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with their stored row number, as ids can repeat or be null, and its name."""
+    if not _row_column(docs):
+        docs = stored(_numbered(docs), "numbered-rows")
+    return docs, _row_column(docs)
+
+
+def _first_of_each(docs: DataFrame, row: str, groups: DataFrame) -> DataFrame:
+    """Of each group of ``copies``, only the row with the smallest id; null ids come last.
+
+    Rows outside all groups stay.  Only the few rows to drop meet the documents again.
+    """
+    ids = docs.select(row, F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col(row).alias("row")).alias("member"))
+    members = stored(ids.join(groups, row).select("copies", "member"), "members")
+    first = members.groupBy("copies").agg(F.min("member").alias("first"), F.count("*").alias("size")).where("size > 1")
+    dropped = members.join(first, "copies").where("member.row <> first.row").select(F.col("member.row").alias(row))
+    return docs.join(stored(dropped, "dropped-rows"), row, "left_anti").select(docs.columns)
