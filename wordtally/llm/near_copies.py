@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordtally.llm.components import connected_components
 from wordtally.llm.storage import stored
-from wordtally.llm.words import mix, shingle_hashes, split_words, word_hashes
+from wordtally.llm.words import blocks, mix, shingle_hashes, split_words, word_hashes
 
 #: Smallest hashes kept of each document.
 SKETCH = 64
@@ -32,7 +32,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     """``id``, ``n_shingles``, a 128-bit digest of the whole set, and its smallest hashes."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             sizes, digests, kept = [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingle_set(text, width)
@@ -162,7 +162,7 @@ def _across(members: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     """
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             found = [shingle_set(text, width).view(np.int64) for text in batch.column("text").to_pylist()]
             columns = [batch.column("id"), batch.column("component"), pa.array(found, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "component", "found"])

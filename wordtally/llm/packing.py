@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.llm.storage import stored
-from wordtally.llm.words import Cache
+from wordtally.llm.words import Cache, blocks
 
 #: Split pattern of the byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,7 +72,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = _encoder(ranks_path), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in blocks(batches):
             source, cells = [], []
             for i, content in enumerate(batch.column("text").to_pylist()):
                 ids = encode(content or "") + end

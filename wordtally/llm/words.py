@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 #: Entries a per-worker cache holds before it starts afresh; bounds a Python worker's memory.
 CACHE_ENTRIES = 400_000
 #: Longer words are computed each time instead of being kept.
 LONGEST_CACHED = 64
+#: Texts that a worker handles at once; Arrow batches hold many more.
+BLOCK_TEXTS = 512
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds a worker's memory."""
+    return (batch.slice(i, BLOCK_TEXTS) for batch in batches for i in range(0, len(batch), BLOCK_TEXTS))
 
 
 class Cache(dict):
