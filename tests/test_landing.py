@@ -9,7 +9,7 @@ import re
 from wordtally.operators import landing
 
 _JAVA_SPACE = " \t\n\x0b\x0c\r"
-_ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?Z$")
+_ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?Z\Z")
 
 
 def _no_duplicates(pairs):
@@ -73,6 +73,8 @@ ODD_LINES = [
     '{"key": "k", "value": "v", "partition": 1}',
     '{"key": "k", "value": "v", "ts": "2026-11-02 00:00:01", "partition": 1, "offset": 9}',
     '{"key": "k", "value": "v", "ts": 1.5, "partition": 1, "offset": 9}',
+    '{"key": "k", "value": "v", "ts": "1000\\n", "partition": 1, "offset": 9}',
+    '{"key": "k", "value": "v", "ts": "2026-11-02T00:00:01Z\\n", "partition": 1, "offset": 9}',
     '{"key": "k", "value": "v", "partition": 1, "offset": 9} trailing',
     '{"key": "k", "value": "v", "partition": 1, "offset": 9}, 0] [{}',
     '[{"partition": 1, "offset": 9}]',

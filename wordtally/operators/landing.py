@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from wordtally.operators.ranking import consecutive_rank
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?Z$"
+_ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?Z\z"
 
 
 def _member(doc: Column, name: str, as_type: str = "variant") -> Column:
@@ -76,7 +76,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ts_text = _member(d, "ts", "string")
     ts_value = (
         F.when(ts_kind.isin(*_INTEGER_TYPES), _ms_to_ts(_member(d, "ts", "bigint")))
-        .when((ts_kind == "STRING") & ts_text.rlike(r"^[0-9]+$"), _ms_to_ts(ts_text.try_cast("bigint")))
+        .when((ts_kind == "STRING") & ts_text.rlike(r"^[0-9]+\z"), _ms_to_ts(ts_text.try_cast("bigint")))
         .when((ts_kind == "STRING") & ts_text.rlike(_ISO_UTC), ts_text.try_cast("timestamp"))
     )
     ts_ok = ts_kind.isNull() | (ts_kind == "VOID") | ts_value.isNotNull()
