@@ -214,6 +214,39 @@ def word_count_deltas(
     )
 
 
+def trending_words(
+    counts: DataFrame,
+    by: Sequence[str] = ("topic",),
+    size_ms: int = 3 * WINDOW_MS,
+    slide_ms: int = WINDOW_MS,
+    k: int = 10,
+) -> DataFrame:
+    """The ``k`` words of each sliding window whose counts grew most since the window before it.
+
+    ``counts`` is ``by..., window_end_ms, word, count`` for windows of ``slide_ms``.  Windows are
+    ``size_ms`` long, and the one before ends where this one begins.  Returns ``by..., window_end_ms,
+    rank, word, count, previous_count``; equal growth goes by word.  Each count is sent to the windows
+    that hold it and to those that come after, so one aggregate does both sums.
+    """
+    steps, none = size_ms // slide_ms, F.lit(0).cast("bigint")
+    sent = [
+        F.struct(
+            (F.col("window_end_ms") + i * slide_ms).alias("window_end_ms"),
+            (F.col("count") if i < steps else none).alias("count"),
+            (F.col("count") if i >= steps else none).alias("previous_count"),
+        )
+        for i in range(2 * steps)
+    ]
+    met = counts.select(*by, "word", F.explode(F.array(*sent)).alias("to")).select(*by, "word", "to.*")
+    met = met.groupBy(*by, "window_end_ms", "word").agg(
+        F.sum("count").alias("count"), F.sum("previous_count").alias("previous_count")
+    )
+    growth = F.col("count") - F.col("previous_count")
+    order = Window.partitionBy(*by, "window_end_ms").orderBy(growth.desc(), F.col("word"))
+    ranked = met.where(growth > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(*by, "window_end_ms", "rank", "word", "count", "previous_count")
+
+
 def word_pairs(messages: DataFrame) -> DataFrame:
     """``topic, first_word, second_word, count, lift`` of neighbouring words in the same message.
 

@@ -21,6 +21,7 @@ from wordtally.sources.capped import read_capped_ranges
 from wordtally.sources.files import read_records_stream
 from wordtally.sources.tables import read_table, table_path
 from wordtally.streaming import jobs, tables
+from wordtally.streaming.archive import MessageArchive
 from wordtally.streaming.sinks import BatchTable, BatchTextDirs, Console, ResultTopic, fan_out
 
 RESULT_TOPIC = "wordcount.results"
@@ -311,3 +312,30 @@ def job_offset_replay_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not frames:
         return spark.createDataFrame([], "request_id BIGINT, batch_id BIGINT, count BIGINT")
     return _union(frames)
+
+
+def job_archive_messages(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Every message of every topic once, as its archive holds it after the stream has read all records."""
+    run = new_run_folder(spark, "job_archive_messages")
+    frames = []
+    for topic in topics(spark, tables_dir):
+        base = f"{run}/{_slug(topic)}"
+        stream = topic_stream(spark, tables_dir, topic, files_per_trigger, drop_copies=False)
+        archive = MessageArchive(f"{base}/archive")
+        jobs.archive_job(stream, archive, base, trigger=DRAIN, name=f"archive_{_slug(topic)}").awaitTermination()
+        frames.append(archive.messages(spark))
+    return _union(frames)
+
+
+def job_trending_words(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The ten words of each topic and 30-second window whose use grew most against the 30 seconds before."""
+    run = new_run_folder(spark, "job_trending_words")
+    frames = []
+    for topic in topics(spark, tables_dir):
+        base = f"{run}/{_slug(topic)}"
+        stream = topic_stream(spark, tables_dir, topic, files_per_trigger, drop_copies=False)
+        jobs.trending_words_job(
+            stream, Console(title=topic), base, trigger=DRAIN, name=f"trends_{_slug(topic)}"
+        ).awaitTermination()
+        frames.append(tables.trends_table(f"{base}/trends").rows(spark).select("topic", "window_end_ms", F.inline("words")))
+    return _union(frames)

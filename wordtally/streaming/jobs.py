@@ -23,9 +23,11 @@ from wordtally.functions.records import count_line, decode_utf8
 from wordtally.functions.text import tokens
 from wordtally.functions.windows import WINDOW_MS, window_end_ms
 from wordtally.operators import landing
+from wordtally.operators.counts import trending_words, window_word_counts
 from wordtally.sinks import ensure_dirs
 from wordtally.sources.capped import records_in
-from wordtally.streaming.tables import BatchedTable, SeenOffsets, partition_counts_table
+from wordtally.streaming.archive import MessageArchive
+from wordtally.streaming.tables import BatchedTable, SeenOffsets, partition_counts_table, slide_counts_table, trends_table
 
 # Micro-batch interval of the service.
 BATCH_INTERVAL = "10 seconds"
@@ -228,6 +230,67 @@ def live_partition_counts_job(
     return _start(stream, handle, checkpoint, trigger, name)
 
 
+def trending_words_job(
+    records: DataFrame,
+    reports: BatchSink,
+    checkpoint: str,
+    *,
+    size_ms: int = 3 * WINDOW_MS,
+    trigger: Trigger = Trigger(),
+    name: str = "trending_words",
+) -> StreamingQuery:
+    """Keep, for sliding windows of record time, the ten words whose use grew most since the window before.
+
+    Lists are in the table ``<checkpoint>/trends`` (see :func:`trends_table`).  ``reports`` gets the
+    lists of each window once a record shows that its time has passed, and again whenever a late
+    message changes its counts.  Only windows that a batch's messages touch are ranked anew.
+    """
+    seen = SeenOffsets(f"{checkpoint}/seen")
+    counts = slide_counts_table(f"{checkpoint}/slide_counts")
+    trends = trends_table(f"{checkpoint}/trends")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts.update(window_word_counts(_messages(seen.first_read(batch, batch_id), ("value", "ts"))), batch_id)
+        before, now = (counts.rows(spark, before=b) for b in (batch_id, batch_id + 1))
+        reach = F.sequence(F.lit(0), F.lit(2 * size_ms - WINDOW_MS), F.lit(WINDOW_MS))
+
+        def ends(slides: DataFrame, sign: int) -> DataFrame:
+            moved = F.explode(F.transform(reach, lambda ms: F.col("window_end_ms") + sign * ms)).alias("window_end_ms")
+            return slides.select("topic", "window_end_ms").distinct().select("topic", moved).distinct()
+
+        touched = ends(counts.changes(spark, batch_id), 1).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            on = ["topic", "window_end_ms"]
+            ranked = trending_words(now.join(ends(touched, -1), on, "left_semi"), size_ms=size_ms).join(touched, on, "left_semi")
+            lists = ranked.groupBy(*on).agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count", "previous_count"))).alias("words"))
+            lists = touched.join(lists, on, "left").withColumn("words", F.coalesce("words", F.array()))
+            trends.update(lists.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        finally:
+            touched.unpersist()
+        # A window has passed once some message falls into a later one.
+        was, latest = (rows.agg(F.max("window_end_ms")).first()[0] for rows in (before, now))
+        if latest is not None:
+            fresh = (F.col("batch_id") == batch_id) | (F.col("window_end_ms") >= F.lit(was))
+            passed = trends.rows(spark, before=batch_id + 1).where((F.col("window_end_ms") < latest) & fresh)
+            reports(passed.select("topic", "window_end_ms", "words"), batch_id)
+        seen.add(batch, batch_id)
+
+    return _start(records, handle, checkpoint, trigger, name)
+
+
+def archive_job(
+    records: DataFrame,
+    archive: MessageArchive,
+    checkpoint: str,
+    *,
+    trigger: Trigger = Trigger(),
+    name: str = "archive",
+) -> StreamingQuery:
+    """Add every record to ``archive`` once, as stored, however often the source holds it."""
+    return _start(records, _first_reads(archive.add, SeenOffsets(f"{checkpoint}/seen")), checkpoint, trigger, name)
+
+
 def message_counts_job(
     records: DataFrame,
     sink: BatchSink,
