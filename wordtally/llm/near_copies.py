@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.llm.components import connected_components
@@ -21,6 +21,8 @@ SKETCH = 64
 SHARED = 34 / 64
 #: Members compared with one leader in a row; bounds how long one leader's rows stay in a task.
 MEMBERS = 512
+#: Values before its own that an inverted-list entry carries, to tell that two texts have met already.
+MET = 16
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -158,7 +160,8 @@ def _across(members: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
 
     A set's values are ranked from the rarest.  The first value that two similar sets share must
     leave enough values after it in both, so texts that differ in many rare values never meet,
-    however many share the rest.
+    however many share the rest.  Later values that both share list the pair again only where the
+    last ``MET`` values before them have nothing in common.
     """
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,13 +178,17 @@ def _across(members: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     ranked = values.join(shared, "value").groupBy("id", "component", "n")
     ranked = ranked.agg(F.array_sort(F.collect_list(F.struct("documents", "value"))).alias("found"))
     first = (F.size("found") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
-    ranked = ranked.where(first > 0).select(
-        "id", "component", "n", F.size("found").alias("left"), F.posexplode(F.slice("found", F.lit(1), first))
-    )
-    ranked = ranked.select("id", "component", "n", (F.col("left") - F.col("pos")).alias("left"), "col.value")
+
+    def entry(found: Column, place: Column) -> Column:
+        before = F.slice("found.value", F.greatest(place - (MET - 1), F.lit(1)), F.least(place, F.lit(MET)))
+        return F.struct(found["value"], (F.size("found") - place).alias("left"), before.alias("before"))
+
+    entries = F.transform(F.slice("found", F.lit(1), first), entry)
+    ranked = ranked.where(first > 0).select("id", "component", "n", F.inline(entries))
     x, y = ranked.alias("x"), ranked.alias("y")
     enough = F.expr(f"least(x.left, y.left) * {100 + percent} >= {percent} * (x.n + y.n)")
-    crossing = F.expr("x.value = y.value AND x.id < y.id AND x.component <> y.component") & enough
+    new = F.expr("x.id < y.id AND x.component <> y.component AND NOT arrays_overlap(x.before, y.before)")
+    crossing = (F.col("x.value") == F.col("y.value")) & new & enough
     return x.join(y, crossing).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
