@@ -19,16 +19,6 @@ from wordtally.functions.windows import window_end_ms
 from wordtally.operators.counts import count_words
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], nullable: str, how: str) -> DataFrame:
-    """Join on ``keys`` where ``nullable`` may be NULL and NULL matches NULL."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_r_{k}")) if k == nullable else F.col(k) == F.col(f"_r_{k}")
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def token_count(value_col: str = "value"):
     """Number of tokens of a value; 0 for NULL."""
     return F.when(F.col(value_col).isNull(), F.lit(0)).otherwise(F.size(tokens(F.col(value_col))))
@@ -104,20 +94,19 @@ def key_skew_per_window(key_counts: DataFrame) -> DataFrame:
 
 
 def key_vocabulary_sizes(messages: DataFrame) -> DataFrame:
-    """Per (topic, key) over the whole topic: messages, tokens and distinct words."""
-    per_key = messages.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
-    vocab = (
-        count_words(messages.select("topic", "key", "value"), ["topic", "key"])
-        .groupBy("topic", "key")
-        .agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("distinct_words"))
-    )
-    joined = _null_safe_join(per_key, vocab, ["topic", "key"], "key", "left")
-    return joined.select(
-        "topic",
-        "key",
-        "messages",
-        F.coalesce(F.col("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
-        F.coalesce(F.col("distinct_words"), F.lit(0)).cast("bigint").alias("distinct_words"),
+    """Per (topic, key) over the whole topic: messages, tokens and distinct words.
+
+    Each message sends one row without a word along with its words, so that one count gives all three.
+    """
+    none = F.array(F.lit(None).cast("string"))
+    marked = F.concat(none, F.coalesce(tokens(F.col("value")), F.array().cast("array<string>")))
+    words = messages.select("topic", "key", F.explode(marked).alias("word"))
+    counted = words.groupBy("topic", "key", "word").agg(F.count(F.lit(1)).alias("count"))
+    of_words = F.when(F.col("word").isNotNull(), F.col("count"))
+    return counted.groupBy("topic", "key").agg(
+        F.sum(F.when(F.col("word").isNull(), F.col("count"))).alias("messages"),
+        F.coalesce(F.sum(of_words), F.lit(0)).cast("bigint").alias("tokens"),
+        F.count("word").alias("distinct_words"),
     )
 
 

@@ -6,7 +6,8 @@ partition is hot.  Instead both sides get a bin number, ``offset div width``: a
 exploded into the bins it touches, a message falls in exactly one bin, and the equi-join runs on
 ``(topic, partition, bin)`` followed by the exact range test.  ``width`` is chosen per partition
 from the ranges themselves (their average length), so a range touches about two bins and a bin
-holds about two ranges, whatever the offsets look like.
+holds about two ranges, whatever the offsets look like.  Ranges that reach to the end of a large
+partition would leave it in a few bins, so no bin is wider than ``WIDEST_BIN`` offsets.
 """
 
 from __future__ import annotations
@@ -17,16 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_KEYS = ["topic", "partition"]
+#: Offsets of one partition that a single task gets at most for each range over them.
+WIDEST_BIN = 1_000_000
 
 
 def _bin_widths(ranges: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per (topic, partition): ``_width``, the average range length, at least 1."""
-    return ranges.groupBy(*PARTITION_KEYS).agg(
-        F.greatest(
-            F.lit(1).cast("bigint"),
-            F.ceil(F.avg(F.greatest(F.col(end) - F.col(start), F.lit(0)))).cast("bigint"),
-        ).alias("_width")
-    )
+    """One row per (topic, partition): ``_width``, the average range length, from 1 to ``WIDEST_BIN``."""
+    average = F.ceil(F.avg(F.greatest(F.col(end) - F.col(start), F.lit(0)))).cast("bigint")
+    width = F.least(F.greatest(average, F.lit(1)), F.lit(WIDEST_BIN)).cast("bigint")
+    return ranges.groupBy(*PARTITION_KEYS).agg(width.alias("_width"))
 
 
 def join_offsets_to_ranges(

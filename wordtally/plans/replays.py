@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtally.operators import messages, positions
-from wordtally.operators.counts import count_words
 from wordtally.sources.tables import read_table
 
 # Cap of the capped replay: records per second per partition, and the batch interval.
@@ -42,8 +41,8 @@ def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def producer_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create-time messages a retrying producer wrote again, with the original's offset."""
-    records = messages.distinct_records(_records(spark, tables_dir), "key", "value", "timestamp", "timestamp_type")
-    return positions.producer_retry_duplicates(records)
+    digests = positions.content_digests(_records(spark, tables_dir))
+    return positions.producer_retry_duplicates(messages.distinct_records(digests, *digests.columns))
 
 
 def read_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,5 +56,4 @@ def read_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over everything each replay request reads."""
     msgs = messages.decode_records(_records(spark, tables_dir), ("value",))
-    read = positions.read_from_offsets(_requests(spark, tables_dir), msgs)
-    return count_words(read, ["request_id"])
+    return positions.replay_word_counts(_requests(spark, tables_dir), msgs)
