@@ -7,6 +7,8 @@ Stored topic records may hold the same record more than once (rows equal in
 alone, so the shuffle key is three small columns (not the message bodies), every copy of a record
 meets in one task, and a hot message key or Kafka partition is spread by offset; the distinct
 then runs as a hash aggregate inside that partitioning, with no second shuffle and no sort.
+Message texts go to many small tasks, as the words counted there take much more memory; neighbouring
+offsets stay together, so that a window's words are mostly added up before they are shuffled.
 Decoding runs after the duplicates are gone, so each record is decoded once.
 
 A producer's retried send is a different record (a new offset) and stays a separate message.
@@ -18,14 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.functions.records import decode_utf8
+from wordtally.sources.tables import word_tasks
 
 _POSITION = ["topic", "partition", "offset"]
+#: Neighbouring offsets of a partition whose texts one task gets.
+NEIGHBOURS = 256
 
 
 def distinct_records(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per ``(topic, partition, offset)`` with the raw ``columns`` kept as stored."""
     keep = _POSITION + [c for c in columns if c not in _POSITION]
-    return raw.select(*keep).repartition(*_POSITION).distinct()
+    if "value" not in keep:
+        return raw.select(*keep).repartition(*_POSITION).distinct()
+    near = F.floor(F.col("offset") / NEIGHBOURS).alias("_near")
+    dealt = raw.select(*keep, near).repartition(word_tasks(raw), "topic", "partition", "_near")
+    return dealt.distinct().drop("_near")
 
 
 def decode_records(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
