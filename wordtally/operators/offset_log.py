@@ -30,9 +30,9 @@ def latest_ranges(log: DataFrame) -> DataFrame:
     )
 
 
-def batch_messages(messages: DataFrame, log: DataFrame) -> DataFrame:
+def batch_messages(messages: DataFrame, log: DataFrame, tasks: int | None = None) -> DataFrame:
     """Messages tagged with the logged batch that read them: ``topic, batch_id, partition, offset, ...``."""
-    return join_offsets_to_ranges(messages, latest_ranges(log)).drop("start_offset", "end_offset")
+    return join_offsets_to_ranges(messages, latest_ranges(log), tasks=tasks).drop("start_offset", "end_offset")
 
 
 def batch_ids(log: DataFrame) -> DataFrame:

@@ -35,12 +35,14 @@ def join_offsets_to_ranges(
     start: str = "start_offset",
     end: str | None = "end_offset",
     last_offsets: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each message joined with every range of its partition that holds its offset.
 
     Ranges are ``[start, end)``; with ``end=None`` a range is open-ended and reaches the last
     offset of its partition given by ``last_offsets`` (``topic, partition, last_offset``).
     Messages need ``topic, partition, offset``; all columns of both sides are returned.
+    ``tasks`` is how many tasks join them, where the default would leave too much to each.
     """
     if end is None:
         if last_offsets is None:
@@ -65,6 +67,8 @@ def join_offsets_to_ranges(
     binned_messages = messages.join(F.broadcast(widths), PARTITION_KEYS).withColumn(
         "_bin", F.expr("offset div _width")
     )
+    if tasks:
+        binned_messages = binned_messages.repartition(tasks, *PARTITION_KEYS, "_bin")
     joined = binned_messages.join(
         binned_ranges.drop("_width"), [*PARTITION_KEYS, "_bin"]
     ).where((F.col("offset") >= F.col(start)) & (F.col("offset") < F.col(end_col)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wordtally.operators import messages, offset_log
 from wordtally.sinks import write_text_dirs
 from wordtally.session import new_run_folder
-from wordtally.sources.tables import read_table
+from wordtally.sources.tables import read_table, word_tasks
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,8 +20,10 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tagged(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    msgs = messages.decode_records(read_table(spark, tables_dir, "topic_records"), columns or ("ts",))
-    return offset_log.batch_messages(msgs, _log(spark, tables_dir))
+    records = read_table(spark, tables_dir, "topic_records")
+    msgs = messages.decode_records(records, columns or ("ts",))
+    tasks = word_tasks(records) if "value" in columns else None
+    return offset_log.batch_messages(msgs, _log(spark, tables_dir), tasks)
 
 
 def logged_batch_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
