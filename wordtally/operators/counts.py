@@ -20,6 +20,30 @@ from wordtally.functions.text import tokens
 from wordtally.functions.windows import WINDOW_MS, sliding_window_ends, window_end_ms
 from wordtally.operators.ranges import integer_grid
 
+#: Time whose windows one task counts together, where windows draw on those before them.
+STRETCH_MS = 12 * WINDOW_MS
+
+
+def _stretch(window_end: Column) -> Column:
+    return window_end - F.pmod(window_end, F.lit(STRETCH_MS))
+
+
+def deal_by_stretch(messages: DataFrame, by: Sequence[str], windows_after: int, tasks: int) -> DataFrame:
+    """The messages of each group and ``stretch`` of time in one task, where all its windows can be counted.
+
+    A message also counts for ``windows_after`` windows after its own.  If those lie in the next
+    stretch it goes there as well.  Counts by ``by`` and ``stretch`` need no further shuffle; keep
+    each stretch's own windows with :func:`own_windows`.
+    """
+    ends = [window_end_ms("ts") + i * WINDOW_MS for i in range(windows_after + 1)]
+    stretches = F.array_distinct(F.array(*map(_stretch, ends)))
+    return messages.select("*", F.explode(stretches).alias("stretch")).repartition(tasks, *by, "stretch")
+
+
+def own_windows(counts: DataFrame) -> DataFrame:
+    """Only the windows that end in the row's ``stretch``: the others lack some of their messages."""
+    return counts.where(F.col("stretch") == _stretch(F.col("window_end_ms"))).drop("stretch")
+
 
 def tokenize_values(messages: DataFrame) -> DataFrame:
     """One row per word occurrence: ``topic, partition, offset, position, word``."""

@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.functions.records import address
+from wordtally.functions.records import address, decode_utf8
 from wordtally.functions.windows import window_end_ms
 from wordtally.operators import counts, keys, messages, profiles, sketches
 from wordtally.session import new_run_folder
 from wordtally.sinks import write_text_dirs
-from wordtally.sources.tables import read_table
+from wordtally.sources.tables import read_table, word_tasks
 
 # Result topic the service publishes word counts to.
 RESULT_TOPIC = "wordcount.results"
@@ -136,8 +136,18 @@ def word_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_word_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each key's word counts next to those of the window before, words it stopped using included."""
-    deltas = counts.word_count_deltas(window_keyed_word_counts(spark, tables_dir), by=("topic", "key"), with_lost=True)
+    """Each key's word counts next to those of the window before, words it stopped using included.
+
+    A key's messages of two minutes meet in one task.  Their copies are dropped and their words
+    counted and compared there, so only messages are shuffled, and only once.
+    """
+    records = _records(spark, tables_dir)
+    read = records.select(
+        "topic", "partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), F.col("timestamp").alias("ts")
+    )
+    dealt = counts.deal_by_stretch(read, ("topic", "key"), 1, word_tasks(records)).distinct()
+    by = ("topic", "key", "stretch")
+    deltas = counts.own_windows(counts.word_count_deltas(counts.window_word_counts(dealt, by), by, with_lost=True))
     return deltas.select("topic", "window_end_ms", "key", "word", "count", "previous_count", "delta")
 
 
