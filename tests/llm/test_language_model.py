@@ -50,3 +50,10 @@ def test_nothing_to_learn_from(documents):
     rows = language_model.text_probabilities(documents(["a b", None]), F.lit(False)).collect()
     assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {(0, 3, 0, 0), (1, 1, 0, 0)}
     assert language_model.text_probabilities(documents(["a"]).where("false"), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("shard_tokens", [300, 10**6])
+def test_rare_words_are_contexts_too(documents, monkeypatch, shard_tokens):
+    monkeypatch.setattr(language_model, "CONTEXTS", 3)
+    monkeypatch.setattr(language_model, "BLOCK", 16)
+    test_scores_match_plain_counts(documents, shard_tokens)
