@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from wordtally.functions.records import count_line
 from wordtally.functions.text import tokens
 from wordtally.functions.windows import WINDOW_MS, sliding_window_ends, window_end_ms
+from wordtally.operators.messages import DEALT_BY
 from wordtally.operators.ranges import integer_grid
 
 #: Time whose windows one task counts together, where windows draw on those before them.
@@ -62,17 +63,36 @@ def unit_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def count_words(messages: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``by..., word, count``: tokens of each message's ``value`` counted per group and word."""
-    exploded = messages.select(*by, F.explode(tokens(F.col("value"))).alias("word"))
-    return exploded.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
+def count_rows(rows: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """``by..., count``: how many rows each group has.
+
+    With ``tasks``, the rows of neighbouring messages (equal in ``DEALT_BY``) are counted where they
+    lie, and that many tasks add the counts up.  If it grows with the table, a task's memory doesn't.
+    """
+    count = F.count(F.lit(1)).alias("count")
+    if not tasks:
+        return rows.groupBy(*by).agg(count)
+    near = rows.groupBy(*dict.fromkeys((*DEALT_BY, *by))).agg(count)
+    return near.repartition(tasks, *by).groupBy(*by).agg(F.sum("count").alias("count"))
+
+
+def count_words(messages: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """``by..., word, count``: tokens of each message's ``value`` counted per group and word.
+
+    ``tasks`` is that of :func:`count_rows`.
+    """
+    columns = dict.fromkeys((*DEALT_BY, *by)) if tasks else by
+    exploded = messages.select(*columns, F.explode(tokens(F.col("value"))).alias("word"))
+    return count_rows(exploded, [*by, "word"], tasks)
 
 
-def window_word_counts(messages: DataFrame, by: Sequence[str] = ("topic",)) -> DataFrame:
+def window_word_counts(messages: DataFrame, by: Sequence[str] = ("topic",), tasks: int | None = None) -> DataFrame:
     """``by..., window_end_ms, word, count`` over 10-second epoch-aligned windows of ``ts``."""
+    columns = dict.fromkeys((*DEALT_BY, *by)) if tasks else by
     return count_words(
-        messages.select(*by, window_end_ms("ts").alias("window_end_ms"), "value"),
+        messages.select(*columns, window_end_ms("ts").alias("window_end_ms"), "value"),
         [*by, "window_end_ms"],
+        tasks,
     )
 
 

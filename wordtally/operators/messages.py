@@ -25,16 +25,20 @@ from wordtally.sources.tables import word_tasks
 _POSITION = ["topic", "partition", "offset"]
 #: Neighbouring offsets of a partition whose texts one task gets.
 NEIGHBOURS = 256
+#: Which neighbours a message belongs to; read this column along to count words where the texts lie.
+NEAR = "_near"
+#: Messages equal in these are in one task.
+DEALT_BY = ("topic", "partition", NEAR)
 
 
 def distinct_records(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per ``(topic, partition, offset)`` with the raw ``columns`` kept as stored."""
-    keep = _POSITION + [c for c in columns if c not in _POSITION]
+    keep = _POSITION + [c for c in columns if c not in (*_POSITION, NEAR)]
     if "value" not in keep:
         return raw.select(*keep).repartition(*_POSITION).distinct()
-    near = F.floor(F.col("offset") / NEIGHBOURS).alias("_near")
-    dealt = raw.select(*keep, near).repartition(word_tasks(raw), "topic", "partition", "_near")
-    return dealt.distinct().drop("_near")
+    near = F.floor(F.col("offset") / NEIGHBOURS).alias(NEAR)
+    dealt = raw.select(*keep, near).repartition(word_tasks(raw), *DEALT_BY)
+    return dealt.distinct().select(*keep, *[NEAR] * (NEAR in columns))
 
 
 def decode_records(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:

@@ -68,9 +68,8 @@ def window_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_keyed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per topic, 10-second window and message key (NULL keys form one group)."""
-    return counts.window_word_counts(
-        _messages(spark, tables_dir, "key", "value", "ts"), by=("topic", "key")
-    ).select("topic", "window_end_ms", "key", "word", "count")
+    msgs = _messages(spark, tables_dir, "key", "value", "ts", messages.NEAR)
+    return counts.window_word_counts(msgs, ("topic", "key"), word_tasks(_records(spark, tables_dir))).select("topic", "window_end_ms", "key", "word", "count")
 
 
 def window_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
