@@ -16,7 +16,8 @@ from pyspark.sql.window import Window
 from wordtally.functions.records import decode_utf8
 from wordtally.functions.text import tokens
 from wordtally.functions.windows import window_end_ms
-from wordtally.operators.counts import count_words
+from wordtally.operators.counts import count_rows, count_words
+from wordtally.operators.messages import DEALT_BY
 
 
 def token_count(value_col: str = "value"):
@@ -93,15 +94,17 @@ def key_skew_per_window(key_counts: DataFrame) -> DataFrame:
     )
 
 
-def key_vocabulary_sizes(messages: DataFrame) -> DataFrame:
+def key_vocabulary_sizes(messages: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per (topic, key) over the whole topic: messages, tokens and distinct words.
 
     Each message sends one row without a word along with its words, so that one count gives all three.
+    ``tasks`` is that of :func:`wordtally.operators.counts.count_rows`.
     """
     none = F.array(F.lit(None).cast("string"))
     marked = F.concat(none, F.coalesce(tokens(F.col("value")), F.array().cast("array<string>")))
-    words = messages.select("topic", "key", F.explode(marked).alias("word"))
-    counted = words.groupBy("topic", "key", "word").agg(F.count(F.lit(1)).alias("count"))
+    columns = dict.fromkeys((*DEALT_BY, "key")) if tasks else ("topic", "key")
+    words = messages.select(*columns, F.explode(marked).alias("word"))
+    counted = count_rows(words, ["topic", "key", "word"], tasks)
     of_words = F.when(F.col("word").isNotNull(), F.col("count"))
     return counted.groupBy("topic", "key").agg(
         F.sum(F.when(F.col("word").isNull(), F.col("count"))).alias("messages"),

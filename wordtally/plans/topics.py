@@ -116,7 +116,8 @@ def value_quality_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_vocabulary_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and key over the whole topic: messages, tokens, distinct words."""
-    return profiles.key_vocabulary_sizes(_messages(spark, tables_dir, "key", "value"))
+    msgs = _messages(spark, tables_dir, "key", "value", messages.NEAR)
+    return profiles.key_vocabulary_sizes(msgs, word_tasks(_records(spark, tables_dir)))
 
 
 def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
