@@ -85,7 +85,8 @@ def batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per topic and message key over all retained messages, no window."""
-    return counts.count_words(_messages(spark, tables_dir, "key", "value"), ["topic", "key"])
+    msgs = _messages(spark, tables_dir, "key", "value", messages.NEAR)
+    return counts.count_words(msgs, ["topic", "key"], word_tasks(_records(spark, tables_dir)))
 
 
 def sliding_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
