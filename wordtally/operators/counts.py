@@ -46,6 +46,25 @@ def own_windows(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("stretch") == _stretch(F.col("window_end_ms"))).drop("stretch")
 
 
+def sliding_word_counts_by_stretch(dealt: DataFrame, by: Sequence[str] = (), steps: int = 3) -> DataFrame:
+    """``by..., window_end_ms, word, count`` over windows of ``steps`` times 10 seconds, sliding by 10 seconds.
+
+    ``dealt`` comes from :func:`deal_by_stretch` with ``steps - 1`` windows after.  A word takes one row
+    per stretch while it is counted, with a number for each window, so a task holds little.
+    """
+    slot = ((window_end_ms("ts") - F.col("stretch")) / WINDOW_MS).cast("int")
+    words = dealt.select(*by, "stretch", slot.alias("slot"), F.explode(tokens(F.col("value"))).alias("word"))
+    slots = range(STRETCH_MS // WINDOW_MS)
+    counted = words.groupBy(*by, "stretch", "word").agg(
+        *[F.count_if(F.col("slot").between(i - steps + 1, i)).alias(f"count_{i}") for i in slots]
+    )
+    windows = [
+        F.struct((F.col("stretch") + i * WINDOW_MS).alias("window_end_ms"), F.col(f"count_{i}").alias("count")) for i in slots
+    ]
+    found = counted.select(*by, "word", F.inline(F.array(*windows))).where("count > 0")
+    return found.select(*by, "window_end_ms", "word", "count")
+
+
 def tokenize_values(messages: DataFrame) -> DataFrame:
     """One row per word occurrence: ``topic, partition, offset, position, word``."""
     return messages.select(
